@@ -45,10 +45,13 @@ def running_totals(df: DataFrame, key: Column, values: dict[str, Column], descen
     keyed = df.withColumn(_KEY, key.cast("double"))
     for name, value in values.items():
         keyed = keyed.withColumn(f"_v_{name}", value)
-    splits = [float("-inf")] + _boundaries(keyed.where(F.col(_KEY).isNotNull()), _KEY, n_buckets,
-                                           relative_error) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    inner = _boundaries(keyed.where(F.col(_KEY).isNotNull()), _KEY, n_buckets, relative_error)
+    if inner:
+        splits = [float("-inf")] + inner + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    else:
+        bucketed = keyed.withColumn(_BUCKET, F.lit(0))
 
     totals = bucketed.groupBy(_BUCKET).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()

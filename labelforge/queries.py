@@ -9,14 +9,20 @@ it in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelforge import settings
 from labelforge.functions.text import clean_text, word_count as word_count_expr
 from labelforge.operators import catalog as cat
 from labelforge.operators import counts, profile
 from labelforge.operators import selection as sel
+from labelforge.operators import features as fe
+from labelforge.operators import sampling as smp
 from labelforge.plans import datasets as ds
+from labelforge.plans import training as tr
+from labelforge.session import work_dir
 from labelforge.sources import warehouse as wh
+from labelforge.sources.bundle import EncodingSettings, load_bundle, save_bundle
 
 # --------------------------------------------------------------------------------------------
 # SQL building blocks (DuckDB dialect)
@@ -159,6 +165,56 @@ FROM (SELECT {word_count_sql('question_text')} AS n FROM ({TRAINING_TABLE_SQL}))
 PREVIEW_SQL = f"SELECT * FROM ({TRAINING_TABLE_SQL}) ORDER BY id LIMIT 5"
 
 
+TOKEN_SEPARATORS_SQL = "'!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~' || chr(9) || chr(10)"
+
+
+def tokens_sql(x: str) -> str:
+    """SQL for the token list of text ``x`` (null counts as ``_na_``)."""
+    translated = f"translate(lower(coalesce({x}, '_na_')), {TOKEN_SEPARATORS_SQL}, repeat(' ', 34))"
+    return f"list_filter(string_split({translated}, ' '), lambda t: t <> '')"
+
+
+FIT_VOCABULARY_SQL = f"""
+SELECT token, CAST(row_number() OVER (ORDER BY freq DESC, token) AS INTEGER) AS token_id, freq FROM (
+  SELECT token, count(*) AS freq FROM (
+    SELECT unnest({tokens_sql('question_text')}) AS token FROM ({TRAINING_TABLE_SQL})) GROUP BY token)
+QUALIFY token_id <= 9999"""
+
+ENCODE_SEQUENCES_SQL = f"""
+WITH tk AS (SELECT id, target, {tokens_sql('question_text')} AS toks FROM ({TRAINING_TABLE_SQL})),
+v AS ({FIT_VOCABULARY_SQL}),
+e AS (SELECT id, unnest(toks) AS token, unnest(range(1, len(toks) + 1)) AS pos FROM tk),
+k AS (SELECT e.id, list(v.token_id ORDER BY e.pos) AS ids FROM e JOIN v ON v.token = e.token GROUP BY e.id),
+c AS (SELECT tk.id, tk.target, list_slice(coalesce(k.ids, []::INTEGER[]), 1, 50) AS kept
+      FROM tk LEFT JOIN k ON k.id = tk.id)
+SELECT id, target, list_concat(list_transform(range(50 - len(kept)), lambda x: 0), kept) AS seq FROM c"""
+
+EMBEDDING_POOL_SQL = f"""
+WITH enc AS ({ENCODE_SEQUENCES_SQL}), v AS ({FIT_VOCABULARY_SQL}),
+m AS (SELECT v.token_id, w.vector FROM v JOIN word_vectors w ON w.token = v.token
+      WHERE w.vector IS NOT NULL AND len(w.vector) = 300),
+p AS (SELECT id, unnest(seq) AS token_id FROM enc),
+u AS (SELECT p.id, m.vector FROM p JOIN m USING (token_id)),
+n AS (SELECT id, count(*) AS n_used FROM u GROUP BY id),
+d AS (SELECT u.id, r.i, sum(CAST(u.vector[r.i] AS DOUBLE)) AS s FROM u, range(1, 301) r(i) GROUP BY u.id, r.i),
+f AS (SELECT d.id, list(d.s / n.n_used ORDER BY d.i) AS features FROM d JOIN n USING (id) GROUP BY d.id)
+SELECT enc.id, enc.target, CAST(coalesce(n.n_used, 0) AS INTEGER) AS n_used,
+       coalesce(f.features, list_transform(range(300), lambda x: 0.0::DOUBLE)) AS features
+FROM enc LEFT JOIN n USING (id) LEFT JOIN f USING (id)"""
+
+VECTOR_TABLE_CHECK_SQL = """
+SELECT token, CAST(len(vector) AS INTEGER) AS dim,
+       CASE WHEN vector IS NULL THEN 'missing' ELSE 'wrong_dimension' END AS problem
+FROM word_vectors WHERE vector IS NULL OR len(vector) <> 300"""
+
+EMBEDDING_MATRIX_SQL = f"""
+WITH v AS ({FIT_VOCABULARY_SQL}),
+w AS (SELECT token, vector FROM word_vectors WHERE vector IS NOT NULL AND len(vector) = 300)
+SELECT v.token_id, v.token, w.vector IS NOT NULL AS found,
+       coalesce(w.vector, list_transform(range(300), lambda x: 0.0::FLOAT)) AS vector
+FROM v LEFT JOIN w USING (token)
+UNION ALL SELECT 0, NULL, false, list_transform(range(300), lambda x: 0.0::FLOAT)"""
+
 # --------------------------------------------------------------------------------------------
 # Table access
 
@@ -301,3 +357,110 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 def preview(spark: SparkSession, root: str) -> DataFrame:
     return profile.preview(training_rows(spark, root), "id", 5)
 
+
+
+# --------------------------------------------------------------------------------------------
+# Sampling and features
+
+
+def split_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return smp.split(training_rows(spark, root), "id").select("id", "split")
+
+
+def upsample_positives(spark: SparkSession, root: str) -> DataFrame:
+    return smp.upsample_positives(spark, training_rows(spark, root)).select("id", "question_text", "target", "draw")
+
+
+def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return fe.fit_vocabulary(training_rows(spark, root), "question_text")
+
+
+def encode_sequences(spark: SparkSession, root: str) -> DataFrame:
+    examples = training_rows(spark, root)
+    return fe.encode(examples, fe.fit_vocabulary(examples), "id", "question_text", ("target",))
+
+
+def embedding_pool(spark: SparkSession, root: str) -> DataFrame:
+    examples = training_rows(spark, root)
+    vocabulary = fe.fit_vocabulary(examples)
+    matrix = fe.embedding_matrix(spark, vocabulary, wh.read_table(spark, root, "word_vectors"))
+    return fe.pool(fe.encode(examples, vocabulary), matrix, "id", ("target",))
+
+
+def vector_table_check(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantines tokens with missing or wrong-sized vectors to a table and returns it."""
+    path = work_dir(spark, "vector-quarantine")
+    fe.vector_problems(wh.read_table(spark, root, "word_vectors")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def embedding_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the embedding matrix of the fitted vocabulary, sorted by token_id, and returns it."""
+    vocabulary = fe.fit_vocabulary(training_rows(spark, root))
+    matrix = fe.embedding_matrix(spark, vocabulary, wh.read_table(spark, root, "word_vectors"))
+    path = work_dir(spark, "embedding-matrix")
+    matrix.repartitionByRange("token_id").sortWithinPartitions("token_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reason_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Writes reason rows whose question is missing to a quarantine table and returns it."""
+    reasons, questions = _tables(spark, root, "deletion_reasons", "questions")
+    path = work_dir(spark, "reason-orphans")
+    counts.reason_orphans(reasons, questions).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------------------------
+# Training and scoring
+
+
+def _train(spark: SparkSession, root: str, features: str, model: str):
+    vectors = wh.read_table(spark, root, "word_vectors") if features == "pooled_vectors" else None
+    return tr.train(spark, training_rows(spark, root), EncodingSettings(features=features, model=model), vectors)
+
+
+def train_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "pooled_vectors", "logistic").scores
+
+
+def train_token_count_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "token_counts", "logistic").scores
+
+
+def train_nonlinear_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return _train(spark, root, "pooled_vectors", "mlp").scores
+
+
+def early_stopping_fit(spark: SparkSession, root: str) -> DataFrame:
+    rounds = _train(spark, root, "token_counts", "logistic").rounds
+    return spark.createDataFrame([(r.round, r.val_loss, r.kept) for r in rounds],
+                                 "round int, val_loss double, kept boolean")
+
+
+def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Trains on token counts, saves the bundle, reloads it in a new session and rescores the test split."""
+    result = _train(spark, root, "token_counts", "logistic")
+    path = work_dir(spark, "bundle")
+    save_bundle(result.bundle, path)
+    result.splits.test.write.parquet(f"{path}-test-rows")
+    other = spark.newSession()
+    reloaded = load_bundle(other, path)
+    test_rows = other.read.parquet(f"{path}-test-rows")
+    after = tr.score_with_bundle(reloaded, test_rows, keep=()).withColumnRenamed("score", "score_after")
+    before = result.scores.select("id", F.col("score").alias("score_before"))
+    return before.join(after, "id").select("id", "score_before", "score_after")
+
+
+def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    return tr.train_and_evaluate(spark, training_rows(spark, root), work_dir(spark, "training"),
+                                 wh.read_table(spark, root, "word_vectors"))
+
+
+def batch_score(spark: SparkSession, root: str) -> DataFrame:
+    """Trains a bundle with the training job, then scores every live question with it into a table."""
+    out = work_dir(spark, "training")
+    tr.train_and_evaluate(spark, training_rows(spark, root), out, wh.read_table(spark, root, "word_vectors"))
+    scores = tr.batch_score(spark, wh.read_table(spark, root, "questions"), f"{out}/bundle")
+    scores.write.parquet(f"{out}/batch_scores")
+    return spark.read.parquet(f"{out}/batch_scores")
