@@ -24,13 +24,14 @@ from labelforge.operators import selection as sel
 DATASET_COLUMNS = ["question_id", "label", "decoded_title", "decoded_body"]
 
 
-def labelled_rows(questions: DataFrame, label_col) -> DataFrame:
-    """Questions as dataset rows: id, label, cleaned title and cleaned body."""
+def labelled_rows(questions: DataFrame, label_col, carry=()) -> DataFrame:
+    """Questions as dataset rows: id, label, cleaned title and cleaned body (plus carried columns)."""
     return questions.select(
         F.col("id").alias("question_id"),
         label_col.alias("label"),
         clean_text("title").alias("decoded_title"),
         clean_text("body").alias("decoded_body"),
+        *carry,
     )
 
 

@@ -21,6 +21,9 @@ from labelforge.operators import sampling as smp
 from labelforge.plans import datasets as ds
 from labelforge.plans import training as tr
 from labelforge.session import work_dir
+from labelforge.sources import ledger as lg
+from labelforge.sources import snapshots as snap
+from labelforge.sources import training_csv as csv
 from labelforge.sources import warehouse as wh
 from labelforge.sources.bundle import EncodingSettings, load_bundle, save_bundle
 
@@ -215,6 +218,38 @@ SELECT v.token_id, v.token, w.vector IS NOT NULL AS found,
 FROM v LEFT JOIN w USING (token)
 UNION ALL SELECT 0, NULL, false, list_transform(range(300), lambda x: 0.0::FLOAT)"""
 
+BUILD_RANK_SQL = ("CASE WHEN build_number = '1-SNAPSHOT' THEN -1 WHEN regexp_full_match(build_number, '1\\.[0-9]+') "
+                  "THEN CAST(substr(build_number, 3) AS BIGINT) END")
+
+LEDGER_LATEST_SQL = f"""
+SELECT dataset, content, service, count, build_number, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, content, service
+                               ORDER BY created_at DESC, {BUILD_RANK_SQL} DESC NULLS LAST, count DESC) AS rn
+  FROM export_ledger WHERE created_at IS NOT NULL) WHERE rn = 1"""
+
+LEDGER_SHRINKS_SQL = f"""
+SELECT dataset, content, service, build_number, created_at, count, prev_count FROM (
+  SELECT *, lag(count) OVER (PARTITION BY dataset, content, service
+                             ORDER BY created_at, {BUILD_RANK_SQL} NULLS FIRST, count) AS prev_count
+  FROM export_ledger WHERE created_at IS NOT NULL) WHERE count < prev_count"""
+
+SIZE_GATE_SQL = f"""
+WITH c AS (SELECT r.reason AS dataset, count(*) AS expected, CAST(coalesce(sum(q.copies), 0) AS BIGINT) AS written
+           FROM deletion_reasons r LEFT JOIN (SELECT id, count(*) AS copies FROM questions GROUP BY id) q
+             ON q.id = r.question_id
+           WHERE r.reason IS NOT NULL GROUP BY r.reason),
+l AS (SELECT dataset, count FROM ({LEDGER_LATEST_SQL}) WHERE content = 'question' AND service = 'deletion-reason')
+SELECT c.dataset, c.written, c.expected, coalesce(l.count, 0) AS previous,
+       coalesce(l.count, 0) <= c.written AND c.written <= c.expected AS passed,
+       CASE WHEN c.written > c.expected THEN 'too_large' WHEN c.written < coalesce(l.count, 0) THEN 'shrunk'
+            ELSE 'published' END AS outcome
+FROM c LEFT JOIN l ON l.dataset = c.dataset"""
+
+SNAPSHOT_WRITE_SQL = NEGATIVE_DATASET_SQL
+
+TRAINING_CSV_ROUNDTRIP_SQL = TRAINING_TABLE_SQL
+
+
 # --------------------------------------------------------------------------------------------
 # Table access
 
@@ -464,3 +499,48 @@ def batch_score(spark: SparkSession, root: str) -> DataFrame:
     scores = tr.batch_score(spark, wh.read_table(spark, root, "questions"), f"{out}/bundle")
     scores.write.parquet(f"{out}/batch_scores")
     return spark.read.parquet(f"{out}/batch_scores")
+
+
+# --------------------------------------------------------------------------------------------
+# Ledger, gate and snapshots
+
+
+def ledger_latest(spark: SparkSession, root: str) -> DataFrame:
+    return lg.latest_counts(wh.read_table(spark, root, "export_ledger"))
+
+
+def ledger_shrinks(spark: SparkSession, root: str) -> DataFrame:
+    return lg.shrinks(wh.read_table(spark, root, "export_ledger"))
+
+
+def size_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate outcome per reason: rows its positive build gives, its reason rows and the last accepted count."""
+    reasons, questions, ledger = _tables(spark, root, "deletion_reasons", "questions", "export_ledger")
+    per_reason = counts.reason_row_counts(reasons.where(F.col("reason").isNotNull()), questions).select(
+        F.col("reason").alias("dataset"), F.col("joined_rows").alias("written"),
+        F.col("reason_rows").alias("expected"))
+    latest = lg.latest_counts(ledger).where(
+        (F.col("content") == settings.CONTENT) & (F.col("service") == settings.SERVICE)).select(
+        "dataset", F.col("count").alias("_latest"))
+    candidates = per_reason.join(latest, "dataset", "left").withColumn(
+        "previous", F.coalesce(F.col("_latest"), F.lit(0)).cast("bigint"))
+    passed, outcome = snap.gate_columns()
+    return candidates.select("dataset", "written", "expected", "previous", passed.alias("passed"),
+                             outcome.alias("outcome"))
+
+
+def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the negative dataset twice to one snapshot path (the second replaces the first), reads it back."""
+    rows = negative_dataset(spark, root)
+    path = snap.snapshot_path(work_dir(spark, "snapshots"), settings.NEGATIVE_PREFIX, settings.NEGATIVE_NAME,
+                              settings.BUILD)
+    snap.write_snapshot(rows, path)
+    snap.write_snapshot(rows, path)
+    return spark.read.parquet(path)
+
+
+def training_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the training table as headed CSV files and reads them back with the declared schema."""
+    path = work_dir(spark, "training-csv")
+    csv.write_examples_csv(training_rows(spark, root), path)
+    return csv.read_examples_csv(spark, path)
