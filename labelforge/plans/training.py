@@ -119,12 +119,17 @@ def score_with_bundle(bundle: Bundle, texts: DataFrame, keep=("target",)) -> Dat
     return mdl.score(bundle.model, rows, keep=("id", *[k for k in keep if k in rows.columns]))
 
 
-def question_texts(questions: DataFrame) -> DataFrame:
-    """One row per distinct live question: id and its text (cleaned title, a space, cleaned body)."""
-    rows = live(questions).select("id", "title", "body").dropDuplicates(["id"])
+def texts(questions: DataFrame) -> DataFrame:
+    """One row per distinct question id: id and its text (cleaned title, a space, cleaned body)."""
+    rows = questions.select("id", "title", "body").dropDuplicates(["id"])
     return rows.select("id", F.concat(clean_text("title"), F.lit(" "), clean_text("body")).alias("question_text"))
 
 
+def question_texts(questions: DataFrame) -> DataFrame:
+    """Texts of the distinct live questions."""
+    return texts(live(questions))
+
+
 def batch_score(spark: SparkSession, questions: DataFrame, bundle_path: str) -> DataFrame:
     """Score every distinct live question with a saved bundle."""
     bundle = load_bundle(spark, bundle_path)

@@ -26,6 +26,8 @@ from labelforge.sources import snapshots as snap
 from labelforge.sources import training_csv as csv
 from labelforge.sources import warehouse as wh
 from labelforge.sources.bundle import EncodingSettings, load_bundle, save_bundle
+from labelforge.streaming import jobs as st
+from labelforge.streaming import sources as stream_source
 
 # --------------------------------------------------------------------------------------------
 # SQL building blocks (DuckDB dialect)
@@ -249,6 +251,10 @@ SNAPSHOT_WRITE_SQL = NEGATIVE_DATASET_SQL
 
 TRAINING_CSV_ROUNDTRIP_SQL = TRAINING_TABLE_SQL
 
+POSITIVE_STREAM_EXPORT_SQL = POSITIVE_DATASET_SQL
+
+ANSWERED_NEGATIVES_STREAM_SQL = ANSWERED_NEGATIVES_SQL
+
 
 # --------------------------------------------------------------------------------------------
 # Table access
@@ -544,3 +550,35 @@ def training_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "training-csv")
     csv.write_examples_csv(training_rows(spark, root), path)
     return csv.read_examples_csv(spark, path)
+
+
+# --------------------------------------------------------------------------------------------
+# Streams (run to completion over the files present, then read back)
+
+
+def positive_stream_export(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_dir(spark, "positive-stream")
+    query = st.positive_stream(stream_source.read_table_stream(spark, root, "deletion_reasons"),
+                               wh.read_table(spark, root, "questions"), f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/out")
+
+
+def answered_negatives_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_dir(spark, "answered-negatives-stream")
+    questions, answers, question_tags, tags = _tables(spark, root, "questions", "answers", "question_tags", "tags")
+    query = st.answered_negatives_stream(stream_source.read_table_stream(spark, root, "answer_ratings"), questions,
+                                         answers, question_tags, tags, f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return st.read_dataset(spark, f"{folder}/out")
+
+
+def score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Trains a bundle with the training job, then scores the question stream with it."""
+    folder = work_dir(spark, "score-stream")
+    tr.train_and_evaluate(spark, training_rows(spark, root), f"{folder}/training",
+                          wh.read_table(spark, root, "word_vectors"))
+    query = st.score_stream(spark, stream_source.read_table_stream(spark, root, "questions"),
+                            f"{folder}/training/bundle", f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return st.read_scores(spark, f"{folder}/out")
