@@ -19,10 +19,15 @@ from labelforge.operators.evaluation import log_loss
 
 
 def fit_logistic(train: DataFrame, features: str = "features", target: str = "target", max_iter: int = 100,
-                 reg: float = 0.001, elastic_net: float = 0.0):
-    """Logistic regression minimising cross-entropy (plus a small L2 penalty by default)."""
+                 reg: float = 0.01, elastic_net: float = 0.0, standardization: bool = False):
+    """Logistic regression minimising cross-entropy plus a small L2 penalty.
+
+    For sparse counts leave ``standardization`` off: scaling rare tokens up lets them carry large
+    weights for a small penalty, which overfits the upsampled positives. Dense features (pooled
+    vectors) fit better standardised.
+    """
     lr = LogisticRegression(featuresCol=features, labelCol="_label", maxIter=max_iter, regParam=reg,
-                            elasticNetParam=elastic_net, standardization=True, family="binomial")
+                            elasticNetParam=elastic_net, standardization=standardization, family="binomial")
     return lr.fit(train.withColumn("_label", F.col(target).cast("double")))
 
 

@@ -74,13 +74,15 @@ def effort_schedule(round_number: int, base: int = 5) -> int:
 
 
 def fit_model(train: DataFrame, validation: DataFrame, encoding: EncodingSettings, input_dim: int,
-              max_rounds: int = 20, hidden=(32,), seed: int = settings.SEED):
+              max_rounds: int = 20, hidden=(16,), seed: int = settings.SEED):
     """Fit in rounds of rising effort, stopping by validation loss; returns (model, rounds)."""
     def fit_round(r: int):
         iters = effort_schedule(r)
         if encoding.model == "mlp":
             return mdl.fit_mlp(train, input_dim, hidden, max_iter=iters, seed=seed)
-        return mdl.fit_logistic(train, max_iter=iters)
+        if encoding.features == "pooled_vectors":
+            return mdl.fit_logistic(train, max_iter=iters, reg=0.003, standardization=True)
+        return mdl.fit_logistic(train, max_iter=iters, reg=0.01, standardization=False)
 
     rounds, model = mdl.early_stopping(fit_round, validation, max_rounds=max_rounds)
     return model, rounds
@@ -95,7 +97,7 @@ class TrainingResult:
 
 
 def train(spark: SparkSession, examples: DataFrame, encoding: EncodingSettings, vectors: DataFrame | None = None,
-          seed: int = settings.SEED, hidden=(32,), max_rounds: int = 20) -> TrainingResult:
+          seed: int = settings.SEED, hidden=(16,), max_rounds: int = 20) -> TrainingResult:
     """Split, fit the vocabulary, featurize, upsample the training positives, fit and score the test split."""
     splits = prepare(spark, examples, seed, encoding.max_features)
     matrix = None

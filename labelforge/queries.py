@@ -470,7 +470,8 @@ def train_token_count_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_nonlinear_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return _train(spark, root, "pooled_vectors", "mlp").scores
+    """A one-hidden-layer perceptron on the id counts of the encoded (50-id) sequences."""
+    return _train(spark, root, "id_counts", "mlp").scores
 
 
 def early_stopping_fit(spark: SparkSession, root: str) -> DataFrame:
