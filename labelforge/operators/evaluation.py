@@ -35,7 +35,7 @@ def f1_expr(precision="precision", recall="recall"):
 
 
 def pr_curve(scored: DataFrame, score: str = "score", target: str = "target",
-             n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Precision, recall and F1 at each distinct score, from the highest down to the lowest
     positive score, where recall first reaches 1. Empty when there are no positives."""
     counts = score_counts(scored, score, target)
@@ -118,7 +118,7 @@ def log_loss(scored: DataFrame, score: str = "score", target: str = "target", ep
 
 
 def roc_auc(scored: DataFrame, score: str = "score", target: str = "target",
-            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC AUC: share of (positive, negative) pairs ranked correctly, ties counting half."""
     counts = score_counts(scored, score, target)
     cum = running_totals(counts, F.col("score"), {"fp": F.col("fp")}, descending=False, n_buckets=n_buckets,

@@ -8,8 +8,6 @@ the data. Token lookups are broadcast hash joins; sequences are regrouped per ex
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -95,20 +93,21 @@ def pool(encoded: DataFrame, matrix: DataFrame, key: str = "id", carry=("target"
     """Mean pretrained vector of each sequence's non-padding positions with a usable vector.
 
     ``matrix`` is ``embedding_matrix``'s output (bounded by the vocabulary size, so broadcast).
-    Adds ``n_used`` and ``features`` (``dim`` doubles; zeros when nothing contributes).
+    Each example collects at most ``maxlen`` vectors, summed element-wise; the grouping reuses the
+    key partitioning the encoded rows already have. Adds ``n_used`` and ``features`` (``dim``
+    doubles; zeros when nothing contributes).
     """
     carry = [c for c in carry if c in encoded.columns]
     usable = matrix.where(F.col("found") & (F.col("token_id") != 0)).select(
-        "token_id", F.col("vector").alias("_v"))
+        "token_id", F.col("vector").cast("array<double>").alias("_v"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     exploded = encoded.select(key, *carry, F.explode_outer("seq").alias("token_id"))
     joined = exploded.join(F.broadcast(usable), "token_id", "left")
-    vec = array_to_vector(F.coalesce(F.col("_v").cast("array<double>"), zeros))
-    summed = joined.groupBy(key, *carry).agg(
-        Summarizer.sum(vec).alias("_sum"), F.count_if(F.col("_v").isNotNull()).cast("int").alias("n_used"))
-    mean = F.when(F.col("n_used") > 0,
-                  F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_used"))).otherwise(zeros)
-    return summed.select(key, *carry, "n_used", mean.alias("features"))
+    grouped = joined.groupBy(key, *carry).agg(F.collect_list("_v").alias("_vs"))  # nulls are skipped
+    n_used = F.size("_vs").cast("int")
+    total = F.aggregate("_vs", zeros, lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y))
+    mean = F.when(n_used > 0, F.transform(total, lambda x: x / n_used)).otherwise(zeros)
+    return grouped.select(key, *carry, n_used.alias("n_used"), mean.alias("features"))
 
 
 def token_count_model(vocabulary_tokens: list[str], input_col: str = "tokens",

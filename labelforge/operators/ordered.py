@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 256
+from labelforge.session import default_parallelism
+
+DEFAULT_BUCKETS = None  # None: the session's shuffle partition count
 _KEY = "_order_key"
 _BUCKET = "_order_bucket"
 
@@ -34,7 +36,7 @@ def _boundaries(df: DataFrame, key: str, n_buckets: int, relative_error: float)
 
 
 def running_totals(df: DataFrame, key: Column, values: dict[str, Column], descending: bool = False,
-                   tie_break: list[Column] | None = None, n_buckets: int = DEFAULT_BUCKETS,
+                   tie_break: list[Column] | None = None, n_buckets: int | None = DEFAULT_BUCKETS,
                    relative_error: float = 0.001, inclusive: bool = True) -> DataFrame:
     """Add ``cum_<name>`` for each value: its sum over all rows before (and, if inclusive, at) each row.
 
@@ -42,6 +44,7 @@ def running_totals(df: DataFrame, key: Column, values: dict[str, Column], descen
     the sum over all rows.
     """
     tie_break = tie_break or []
+    n_buckets = n_buckets or default_parallelism(df.sparkSession)
     keyed = df.withColumn(_KEY, key.cast("double"))
     for name, value in values.items():
         keyed = keyed.withColumn(f"_v_{name}", value)

@@ -28,7 +28,7 @@ def ceil_fraction(n: Column, fraction: float) -> Column:
     return F.floor((n * F.lit(f.numerator) + F.lit(f.denominator - 1)) / F.lit(f.denominator)).cast("bigint")
 
 
-def ranked(df: DataFrame, key: str = "id", seed: int = settings.SEED, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked(df: DataFrame, key: str = "id", seed: int = settings.SEED, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``rank`` (1..n in seeded hash order, ties by key) and ``total_one`` (n)."""
     out = running_totals(df, seeded_hash(seed, key), {"one": F.lit(1)}, tie_break=[F.col(key)], n_buckets=n_buckets)
     return out.withColumnRenamed("cum_one", "rank")
@@ -36,7 +36,7 @@ def ranked(df: DataFrame, key: str = "id", seed: int = settings.SEED, n_buckets:
 
 def split(df: DataFrame, key: str = "id", test: float = settings.TEST_FRACTION,
           validation: float = settings.VALIDATION_FRACTION, seed: int = settings.SEED,
-          n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+          n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``split``: exactly ceil(test n) rows ``test``, ceil(validation m) of the remaining m
     ``validation``, the rest ``train``. Unstratified."""
     r = ranked(df, key, seed, n_buckets)
@@ -50,7 +50,7 @@ def split(df: DataFrame, key: str = "id", test: float = settings.TEST_FRACTION,
 
 
 def upsample_positives(spark: SparkSession, train: DataFrame, key: str = "id", target: str = "target",
-                       seed: int = settings.SEED, n_buckets: int = DEFAULT_BUCKETS,
+                       seed: int = settings.SEED, n_buckets: int | None = DEFAULT_BUCKETS,
                        rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every negative once (``draw`` 0) plus exactly as many positives as negatives, drawn with
     replacement (``draw`` 1..k). With no positives, only the negatives.

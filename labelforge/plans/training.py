@@ -5,8 +5,9 @@ training split only, build features per unique example, then upsample the traini
 drawing copies of their feature rows. Validation rows only monitor the loss; test rows are scored
 once by the fitted model and once by the reloaded bundle.
 
-The split examples and the vocabulary are reused by several steps, so they are checkpointed to the
-shared checkpoint directory; later steps read them back instead of recomputing the lineage.
+The examples, their split, the vocabulary and the balanced training rows are reused by several
+steps, so each is written once as Parquet under the shared checkpoint directory and read back
+(``session.materialize``) instead of recomputing its lineage.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from labelforge.operators import features as fe
 from labelforge.operators import model as mdl
 from labelforge.operators import sampling as smp
 from labelforge.operators.selection import live
-from labelforge.session import checkpoint_root
+from labelforge.session import materialize
 from labelforge.sources.bundle import Bundle, EncodingSettings, load_bundle, save_bundle
 from labelforge.sources.reports import write_thresholds
 
@@ -40,10 +41,10 @@ class Splits:
 def prepare(spark: SparkSession, examples: DataFrame, seed: int = settings.SEED,
             max_features: int = settings.MAX_FEATURES) -> Splits:
     """Split the examples and fit the vocabulary on the training split."""
-    checkpoint_root(spark)
-    assigned = smp.split(examples.select("id", "question_text", "target"), "id", seed=seed).checkpoint()
+    examples = materialize(examples.select("id", "question_text", "target"), "examples")
+    assigned = materialize(smp.split(examples, "id", seed=seed), "split")
     part = {name: assigned.where(F.col("split") == name).drop("split") for name in ("train", "validation", "test")}
-    vocabulary = fe.fit_vocabulary(part["train"], "question_text", max_features).checkpoint()
+    vocabulary = materialize(fe.fit_vocabulary(part["train"], "question_text", max_features), "vocabulary")
     return Splits(part["train"], part["validation"], part["test"], vocabulary)
 
 
@@ -102,10 +103,10 @@ def train(spark: SparkSession, examples: DataFrame, encoding: EncodingSettings,
     splits = prepare(spark, examples, seed, encoding.max_features)
     matrix = None
     if encoding.features == "pooled_vectors":
-        matrix = fe.embedding_matrix(spark, splits.vocabulary, vectors, encoding.vector_dim).checkpoint()
+        matrix = materialize(fe.embedding_matrix(spark, splits.vocabulary, vectors, encoding.vector_dim), "matrix")
     toks = fe.ordered_tokens(splits.vocabulary) if encoding.features == "token_counts" else None
     train_rows = featurize(splits.train, encoding, splits.vocabulary, matrix, toks)
-    balanced = smp.upsample_positives(spark, train_rows, "id", "target", seed).checkpoint()
+    balanced = materialize(smp.upsample_positives(spark, train_rows, "id", "target", seed), "balanced")
     validation = featurize(splits.validation, encoding, splits.vocabulary, matrix, toks)
     test = featurize(splits.test, encoding, splits.vocabulary, matrix, toks)
     input_dim = {"token_counts": len(toks or []), "id_counts": encoding.max_features - 1,
@@ -141,8 +142,8 @@ def batch_score(spark: SparkSession, questions: DataFrame, bundle_path: str) ->
 def write_evaluation(spark: SparkSession, scores: DataFrame, out: str,
                      targets=settings.PRECISION_TARGETS, threshold: float = settings.DECISION_THRESHOLD) -> None:
     """Write the precision-recall curve, best F1, precision thresholds and confusion matrix."""
-    curve = ev.pr_curve(scores).checkpoint()
-    curve.write.mode("overwrite").parquet(f"{out}/pr_curve")
+    ev.pr_curve(scores).write.mode("overwrite").parquet(f"{out}/pr_curve")
+    curve = spark.read.parquet(f"{out}/pr_curve")
     ev.best_f1(curve).write.mode("overwrite").parquet(f"{out}/best_f1")
     write_thresholds(ev.thresholds_for_precision(spark, curve, targets), f"{out}/thresholds")
     ev.confusion(scores, threshold).write.mode("overwrite").parquet(f"{out}/confusion")
@@ -157,8 +158,8 @@ def train_and_evaluate(spark: SparkSession, examples: DataFrame, out: str, vecto
     """
     encoding = encoding or EncodingSettings(features="id_counts", model="logistic")
     result = train(spark, examples, encoding, vectors, seed)
-    scores = result.scores.checkpoint()
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    result.scores.write.mode("overwrite").parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
     write_evaluation(spark, scores, out)
     save_bundle(result.bundle, f"{out}/bundle")
     reloaded = load_bundle(spark, f"{out}/bundle")

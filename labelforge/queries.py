@@ -20,7 +20,7 @@ from labelforge.operators import features as fe
 from labelforge.operators import sampling as smp
 from labelforge.plans import datasets as ds
 from labelforge.plans import training as tr
-from labelforge.session import work_dir
+from labelforge.session import materialize, work_dir
 from labelforge.sources import ledger as lg
 from labelforge.sources import snapshots as snap
 from labelforge.sources import training_csv as csv
@@ -274,6 +274,12 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return ds.training_table(*_training_inputs(spark, root))
 
 
+def reused_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The training table written once under the checkpoint directory, for reports that read it
+    several times (sampling passes, vocabulary then encoding), so its joins run once."""
+    return materialize(training_rows(spark, root), "training-table")
+
+
 # --------------------------------------------------------------------------------------------
 # Datasets
 
@@ -405,11 +411,12 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return smp.split(training_rows(spark, root), "id").select("id", "split")
+    return smp.split(reused_training_rows(spark, root), "id").select("id", "split")
 
 
 def upsample_positives(spark: SparkSession, root: str) -> DataFrame:
-    return smp.upsample_positives(spark, training_rows(spark, root)).select("id", "question_text", "target", "draw")
+    return smp.upsample_positives(spark, reused_training_rows(spark, root)).select(
+        "id", "question_text", "target", "draw")
 
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -417,13 +424,13 @@ def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_sequences(spark: SparkSession, root: str) -> DataFrame:
-    examples = training_rows(spark, root)
-    return fe.encode(examples, fe.fit_vocabulary(examples), "id", "question_text", ("target",))
+    examples = reused_training_rows(spark, root)
+    return fe.encode(examples, materialize(fe.fit_vocabulary(examples), "vocabulary"), "id", "question_text", ("target",))
 
 
 def embedding_pool(spark: SparkSession, root: str) -> DataFrame:
-    examples = training_rows(spark, root)
-    vocabulary = fe.fit_vocabulary(examples)
+    examples = reused_training_rows(spark, root)
+    vocabulary = materialize(fe.fit_vocabulary(examples), "vocabulary")
     matrix = fe.embedding_matrix(spark, vocabulary, wh.read_table(spark, root, "word_vectors"))
     return fe.pool(fe.encode(examples, vocabulary), matrix, "id", ("target",))
 

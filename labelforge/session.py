@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def make_session(master: str | None = None, app: str = "labelforge", shuffle_partitions: int | None = None,
@@ -54,3 +54,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint directory for one job's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/labelforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint directory and return it read back.
+
+    Cuts the lineage of a result that later steps read several times: the plan runs once (a
+    reliable ``checkpoint()`` would run it twice unless persisted), the copy sits on shared
+    storage that survives lost executors, and reads of it prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partition count, used to size range buckets with the cluster."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
