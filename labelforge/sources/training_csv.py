@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLE_SCHEMA = "id bigint, question_text string, target int"
+# Null marker for reading: a control character that cleaned text never holds. With it, a quoted empty
+# field reads as '' and an unquoted empty field (how nulls are written) as null.
+NULL_MARKER = "\u0001"
 _OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -27,4 +30,4 @@ def read_examples_csv(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHE
                       multi_line: bool = False) -> DataFrame:
     """Read the files back with a declared schema; a malformed row fails the read."""
     return (spark.read.schema(schema).options(**_OPTIONS).option("mode", "FAILFAST")
-            .option("multiLine", str(multi_line).lower()).csv(path))
+            .option("nullValue", NULL_MARKER).option("multiLine", str(multi_line).lower()).csv(path))
