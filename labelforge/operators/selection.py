@@ -123,8 +123,9 @@ def top_ranked(df: DataFrame, key: str = "question_id", by: str = "value", k: in
     row per distinct value even for a hot key. The kept (key, value) pairs are joined back with
     hot pairs salted.
     """
-    counts = df.groupBy(key, by).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.where(F.col(by).isNotNull())
+    counts = rows.groupBy(key, by).agg(F.count(F.lit(1)).alias("_rows"))
     ordered = Window.partitionBy(key).orderBy(F.col(by).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (counts.withColumn("rank", (F.coalesce(F.sum("_n").over(ordered), F.lit(0)) + 1).cast("int"))
-              .where(F.col("rank") <= k).drop("_n"))
-    return salted_join(df.where(F.col(by).isNotNull()), ranked, [key, by], "inner", rows_per_task)
+    ranked = (counts.withColumn("rank", (F.coalesce(F.sum("_rows").over(ordered), F.lit(0)) + 1).cast("int"))
+              .where(F.col("rank") <= k).drop("_rows"))
+    return salted_join(rows, ranked, [key, by], "inner", rows_per_task, key_counts=counts)

@@ -19,25 +19,31 @@ _SALT = "_salt"
 _BUCKETS = "_salt_buckets"
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows, with the number of buckets each needs."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+             key_counts: DataFrame | None = None) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows, with the number of buckets each needs.
+
+    ``key_counts`` (keys plus ``_rows``) may be passed when the caller has already counted rows per key.
+    """
+    counts = key_counts if key_counts is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > rows_per_task)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS)))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                rows_per_task: int = DEFAULT_ROWS_PER_TASK, small_keys: list[str] | None = None) -> DataFrame:
+                rows_per_task: int = DEFAULT_ROWS_PER_TASK, small_keys: list[str] | None = None,
+                key_counts: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys`` with hot keys of ``big`` spread over several tasks.
 
     ``small`` must hold few rows per key. ``how`` is ``inner``, ``left_semi`` or ``left`` (big kept).
     ``small_keys`` names the key columns on the small side when they differ; they are renamed.
+    ``key_counts`` (keys plus ``_rows``, rows of ``big`` per key) saves a pass when already known.
     """
     if small_keys:
         for mine, theirs in zip(keys, small_keys):
             if mine != theirs:
                 small = small.withColumnRenamed(theirs, mine)
-    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task, key_counts))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (big.join(hot, keys, "left")
                   .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0))

@@ -352,7 +352,10 @@ def questions_with_good_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_answers(spark: SparkSession, root: str) -> DataFrame:
-    pairs = sel.questions_with_good_answers(*_tables(spark, root, "questions", "answers", "answer_ratings"))
+    """Ratings ranked third or better per question; the pairs are written once, since ranking reads them
+    for counts, hot keys and the final join."""
+    pairs = materialize(sel.questions_with_good_answers(*_tables(spark, root, "questions", "answers",
+                                                                 "answer_ratings")), "good-answer-pairs")
     return sel.top_ranked(pairs, "question_id", "value", 3).select("question_id", "answer_id", "value", "rank")
 
 
