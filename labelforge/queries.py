@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labelforge import settings
 from labelforge.functions.text import clean_text, word_count as word_count_expr
 from labelforge.operators import catalog as cat
-from labelforge.operators import counts, profile
+from labelforge.operators import counts, profile, quality
 from labelforge.operators import selection as sel
 from labelforge.operators import features as fe
 from labelforge.operators import sampling as smp
@@ -256,6 +256,30 @@ POSITIVE_STREAM_EXPORT_SQL = POSITIVE_DATASET_SQL
 ANSWERED_NEGATIVES_STREAM_SQL = ANSWERED_NEGATIVES_SQL
 
 
+REASON_SPELLINGS_SQL = """
+SELECT normalized, reason AS spelling, rows, questions, CAST(spellings AS INTEGER) AS spellings FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized) AS spellings FROM (
+    SELECT reason, lower(trim(reason)) AS normalized, count(*) AS rows, count(DISTINCT question_id) AS questions
+    FROM deletion_reasons WHERE reason IS NOT NULL GROUP BY reason)) WHERE spellings > 1"""
+
+MODERATION_CONFLICTS_SQL = """
+SELECT question_id,
+       count(*) FILTER (WHERE resolve_status = 'Approved') AS approved_rows,
+       count(*) FILTER (WHERE resolve_status IS NOT NULL AND lower(trim(resolve_status)) <> 'approved') AS other_rows,
+       list_sort(list(DISTINCT resolve_status) FILTER (WHERE resolve_status IS NOT NULL
+                                                        AND lower(trim(resolve_status)) <> 'approved'))
+         AS other_statuses
+FROM premoderation GROUP BY question_id
+HAVING approved_rows > 0 AND other_rows > 0"""
+
+ANSWERS_BEFORE_QUESTION_SQL = """
+SELECT a.id AS answer_id, a.question_id, a.created_at AS answer_created_at, q.question_created_at,
+       (epoch_us(q.question_created_at) - epoch_us(a.created_at)) / 1000000.0 AS lag_seconds
+FROM answers a JOIN (SELECT id, min(created_at) AS question_created_at FROM questions
+                     WHERE created_at IS NOT NULL GROUP BY id) q ON q.id = a.question_id
+WHERE a.created_at < q.question_created_at"""
+
+
 # --------------------------------------------------------------------------------------------
 # Table access
 
@@ -593,3 +617,20 @@ def score_stream(spark: SparkSession, root: str) -> DataFrame:
                             f"{folder}/training/bundle", f"{folder}/out", f"{folder}/checkpoint")
     query.awaitTermination()
     return st.read_scores(spark, f"{folder}/out")
+
+
+# --------------------------------------------------------------------------------------------
+# Data quality
+
+
+def reason_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reason_spellings(wh.read_table(spark, root, "deletion_reasons"))
+
+
+def moderation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.moderation_conflicts(wh.read_table(spark, root, "premoderation"))
+
+
+def answers_before_question(spark: SparkSession, root: str) -> DataFrame:
+    answers, questions = _tables(spark, root, "answers", "questions")
+    return quality.answers_before_question(answers, questions)
