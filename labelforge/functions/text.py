@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labelforge.settings import LABEL_PREFIX
+
 # Every Unicode White_Space character, spelled out so the class means the same in every regex engine.
 WHITE_SPACE_CLASS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -62,16 +64,19 @@ def slug(c) -> Column:
 
 def label(name) -> Column:
     """The label ``__label__<name>``; the name is kept unchanged."""
-    from labelforge.settings import LABEL_PREFIX
-
     return F.concat(F.lit(LABEL_PREFIX), name if isinstance(name, Column) else F.lit(name))
 
 
+def fill_text(c, value: str = "_na_") -> Column:
+    """Text with nulls replaced by ``value``."""
+    return F.coalesce(col_of(c), F.lit(value))
+
+
 def tokens(c, missing: str = "_na_") -> Column:
     """Lower-cased tokens: separators become spaces, the text is split on spaces, empty pieces dropped.
 
     A null text counts as ``missing``.
     """
-    text = F.lower(F.coalesce(col_of(c), F.lit(missing)))
+    text = F.lower(fill_text(c, missing))
     text = F.translate(text, TOKEN_SEPARATORS, " " * len(TOKEN_SEPARATORS))
     return F.filter(F.split(text, " "), lambda t: t != F.lit(""))

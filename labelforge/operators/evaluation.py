@@ -100,10 +100,15 @@ def confusion(scored: DataFrame, threshold: float = settings.DECISION_THRESHOLD,
                  F.count_if((t == 1) & (p == 0)).alias("fn"), F.count_if((t == 1) & (p == 1)).alias("tp"))
 
 
+def with_scores(examples: DataFrame, scores: DataFrame, key: str = "id") -> DataFrame:
+    """Examples with their scores attached by key (never by position)."""
+    return examples.join(scores.select(key, "score"), key)
+
+
 def misclassified(examples: DataFrame, scores: DataFrame, threshold: float = settings.DECISION_THRESHOLD,
                   key: str = "id", text: str = "question_text") -> DataFrame:
     """False negatives and false positives with their text; scores are attached by key, never by position."""
-    d = with_decision(examples.join(scores.select(key, "score"), key), threshold)
+    d = with_decision(with_scores(examples, scores, key), threshold)
     kind = (F.when((F.col("target") == 1) & (F.col("predicted") == 0), F.lit("false_negative"))
             .when((F.col("target") == 0) & (F.col("predicted") == 1), F.lit("false_positive")))
     return d.select(key, kind.alias("kind"), "score", text).where(F.col("kind").isNotNull())

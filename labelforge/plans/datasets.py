@@ -80,6 +80,14 @@ def answered_negatives(questions: DataFrame, answers: DataFrame, ratings: DataFr
     return labelled_rows(joined, label(settings.NEGATIVE_LABEL))
 
 
+def merge_datasets(*datasets: DataFrame) -> DataFrame:
+    """Distinct rows of several labelled datasets, matched by column name."""
+    first, *rest = [d.select(*DATASET_COLUMNS) for d in datasets]
+    for d in rest:
+        first = first.unionByName(d)
+    return first.distinct()
+
+
 def negative_candidates(premoderation: DataFrame, answers: DataFrame, ratings: DataFrame, question_tags: DataFrame,
                         tags: DataFrame, status: str = settings.APPROVED_STATUS, minimum: float = settings.MIN_RATING,
                         stop_ids=settings.STOP_TAG_IDS) -> DataFrame:
