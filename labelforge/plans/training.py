@@ -107,7 +107,8 @@ def train(spark: SparkSession, examples: DataFrame, encoding: EncodingSettings,
     toks = fe.ordered_tokens(splits.vocabulary) if encoding.features == "token_counts" else None
     train_rows = featurize(splits.train, encoding, splits.vocabulary, matrix, toks)
     balanced = materialize(smp.upsample_positives(spark, train_rows, "id", "target", seed), "balanced")
-    validation = featurize(splits.validation, encoding, splits.vocabulary, matrix, toks)
+    # Validation rows are scored after every early-stopping round, so their features are written once.
+    validation = materialize(featurize(splits.validation, encoding, splits.vocabulary, matrix, toks), "validation")
     test = featurize(splits.test, encoding, splits.vocabulary, matrix, toks)
     input_dim = {"token_counts": len(toks or []), "id_counts": encoding.max_features - 1,
                  "pooled_vectors": encoding.vector_dim}[encoding.features]
