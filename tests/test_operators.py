@@ -194,3 +194,26 @@ def test_rating_threshold_is_double(spark):
                                     "question_id long, answer_id long, value double")
     got = sorted(r["answer_id"] for r in selection.rated_at_least(ratings).collect())
     assert got == [1, 4]
+
+
+def test_exact_auc_matches_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = [(i, float((i * 37) % 11) / 10, 1 if (i % 3 == 0 or i % 7 == 0) else 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, score double, target int")
+    ours = ev.roc_auc(df, n_buckets=5).first()["auc"]
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(
+        df.withColumn("label", F.col("target").cast("double")))
+    assert ours == pytest.approx(mllib, abs=1e-12)
+
+
+def test_feature_tables_load_checks(spark, tmp_path):
+    from labelforge.sources import feature_tables as ft
+
+    path = str(tmp_path / "vectors")
+    spark.createDataFrame([("a", [1.0, 2.0]), ("b", [1.0]), ("c", None)], "token string, vector array<float>") \
+        .write.parquet(path)
+    kept = ft.load_vectors(spark, path, dim=2, quarantine=str(tmp_path / "bad"))
+    assert [r["token"] for r in kept.collect()] == ["a"]
+    bad = {r["token"]: (r["dim"], r["problem"]) for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert bad == {"b": (1, "wrong_dimension"), "c": (None, "missing")}
