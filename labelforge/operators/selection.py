@@ -73,11 +73,18 @@ def stop_names(tags: DataFrame, stop_ids=settings.STOP_TAG_IDS) -> DataFrame:
             .select("normalized_tag").distinct())
 
 
-def question_tag_names(question_tags: DataFrame, tags: DataFrame, stop_ids=settings.STOP_TAG_IDS) -> DataFrame:
-    """Bridge rows resolved to tag names, without null names and stop names (stopped under every id)."""
+def question_tag_names(question_tags: DataFrame, tags: DataFrame, stop_ids=settings.STOP_TAG_IDS,
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Bridge rows resolved to tag names, without null names and stop names (stopped under every id).
+
+    Tag use is strongly skewed, so the bridge side is salted on hot tag ids; when the tag table is
+    small the planner still broadcasts it.
+    """
     named = tags.where(F.col("normalized_tag").isNotNull()).select(F.col("id").alias("tag_id"), "normalized_tag")
     allowed = named.join(F.broadcast(stop_names(tags, stop_ids)), "normalized_tag", "left_anti")
-    return question_tags.join(allowed, "tag_id").select("question_id", "tag_id", "normalized_tag")
+    bridge = question_tags.select("question_id", "tag_id")
+    return salted_join(bridge, allowed, ["tag_id"], "inner", rows_per_task).select(
+        "question_id", "tag_id", "normalized_tag")
 
 
 def tagged_question_ids(question_tags: DataFrame, tags: DataFrame, stop_ids=settings.STOP_TAG_IDS) -> DataFrame:
