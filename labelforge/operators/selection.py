@@ -37,6 +37,15 @@ def ids_for_reason(reasons: DataFrame, reason: str) -> DataFrame:
     return reasons.where(F.col("reason") == F.lit(reason)).select("question_id")
 
 
+def fetch_by_ids(questions: DataFrame, ids: DataFrame, id_column: str = "question_id") -> DataFrame:
+    """Question rows for a list of ids; each id row times each matching question row gives a row.
+
+    The join is left to the planner: an id list of checked small size is broadcast by Spark's own
+    size estimate (or AQE's runtime statistics), a large one is shuffled.
+    """
+    return ids.select(F.col(id_column).alias("id")).join(questions, "id")
+
+
 def approved_ids(premoderation: DataFrame, status: str = settings.APPROVED_STATUS) -> DataFrame:
     """Moderation rows whose status is exactly ``status``; repeated rows kept."""
     return premoderation.where(F.col("resolve_status") == F.lit(status)).select("question_id")

@@ -37,8 +37,7 @@ def labelled_rows(questions: DataFrame, label_col, carry=()) -> DataFrame:
 
 def positive_dataset(questions: DataFrame, reasons: DataFrame, reason: str = settings.CONTACT_REQUEST) -> DataFrame:
     """Questions deleted for one reason. Each reason row times each matching question row gives a row."""
-    ids = sel.ids_for_reason(reasons, reason).withColumnRenamed("question_id", "id")
-    joined = ids.join(questions.select("id", "title", "body"), "id")
+    joined = sel.fetch_by_ids(questions.select("id", "title", "body"), sel.ids_for_reason(reasons, reason))
     return labelled_rows(joined, label(reason))
 
 
@@ -53,8 +52,7 @@ def positive_datasets_all(questions: DataFrame, reasons: DataFrame) -> DataFrame
 def approved_negatives(questions: DataFrame, premoderation: DataFrame,
                        status: str = settings.APPROVED_STATUS) -> DataFrame:
     """Live questions with an exact ``Approved`` moderation row; rows on both sides multiply."""
-    ids = sel.approved_ids(premoderation, status).withColumnRenamed("question_id", "id")
-    joined = ids.join(sel.live(questions).select("id", "title", "body"), "id")
+    joined = sel.fetch_by_ids(sel.live(questions).select("id", "title", "body"), sel.approved_ids(premoderation, status))
     return labelled_rows(joined, label(settings.NEGATIVE_LABEL))
 
 

@@ -312,6 +312,7 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.dataset_catalog(wh.read_table(spark, root, "deletion_reasons"))
 
 
+# The allow-list the selection report resolves: mixed case, stray spaces, an unknown name and another content.
 ALLOW_LIST = "question.contact-request, question.LOW QUALITY (SPAM) ,question.copyright,question.no-such-reason,answer.spam"
 
 
