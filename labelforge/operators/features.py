@@ -55,6 +55,9 @@ def encode(df: DataFrame, vocabulary: DataFrame, key: str = "id", text: str = "q
     carry = [c for c in carry if c in df.columns]
     exploded = df.select(key, *carry, F.posexplode_outer(tokens(text, missing)).alias("pos", "token"))
     looked_up = exploded.join(F.broadcast(vocabulary.select("token", "token_id")), "token", "left")
+    # Only known tokens travel to the regrouping, plus the first position of each text so that a
+    # text without known tokens still yields its (all-padding) row.
+    looked_up = looked_up.where(F.col("token_id").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     pairs = F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id")))
     grouped = looked_up.groupBy(key, *carry).agg(F.sort_array(pairs).alias("_pairs"))
     ids = F.transform(F.col("_pairs"), lambda p: p["token_id"])
