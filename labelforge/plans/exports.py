@@ -4,6 +4,11 @@ The positive job builds every selected reason's dataset in one scan of the quest
 of them as one partitioned write, and then gates and publishes each partition on its own. The
 negative job bounds itself by its own count, so its gate only guards against shrinking below the
 last accepted count.
+
+Each run leaves a marker in the target folder until it finishes. A rerun that finds the marker of
+the same job and build resumes: every publish first finishes or undoes its own interrupted step,
+and datasets the stopped run had already published are not published twice, so snapshots and
+ledger end as one clean run leaves them.
 """
 
 from __future__ import annotations
@@ -34,6 +39,15 @@ def _relative(target: str, path: str) -> str:
     return path[len(target.rstrip("/")) + 1:]
 
 
+def _start_run(spark: SparkSession, target: str, job: str, build: str) -> tuple[str, bool]:
+    """Mark an export run as started; returns the marker and whether an earlier run of the same job
+    and build stopped before finishing (its marker is still there)."""
+    marker = f"{target.rstrip('/')}/.{job}-export-{build}.running"
+    resuming = fs.exists(spark, marker)
+    fs.write_text(spark, marker, build)
+    return marker, resuming
+
+
 def positive_export(spark: SparkSession, root: str, target: str, ledger_path: str,
                     allow: str = f"{settings.CONTENT}.{settings.CONTACT_REQUEST}", build: str = settings.BUILD,
                     prefix: str = settings.POSITIVE_PREFIX, content: str = settings.CONTENT,
@@ -49,6 +63,7 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
         raise SlugClash(f"selected datasets share the paths of slugs {clashes}")
     if not selected:
         return snap.results_frame(spark, []).drop("published_rows")
+    marker, resuming = _start_run(spark, target, "positive", build)
 
     index = spark.createDataFrame([(i, r["dataset"]) for i, r in enumerate(selected)], "_part int, reason string")
     chosen = reasons.join(F.broadcast(index), "reason")
@@ -66,8 +81,9 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
             spark.createDataFrame([], DATASET_SCHEMA).write.parquet(stage)
         path = snap.snapshot_path(target, prefix, r["slug"], build)
         results.append(snap.publish_staged(spark, stage, path, r["dataset"], expected.get(r["dataset"], 0),
-                                           ledger_path, content, service, build))
+                                           ledger_path, content, service, build, resuming=resuming))
     fs.remove_own(spark, staging)
+    fs.remove_own(spark, marker)
     for res in results:
         res.path = _relative(target, res.path)
     return snap.results_frame(spark, results).drop("published_rows")
@@ -80,6 +96,8 @@ def negative_export(spark: SparkSession, root: str, target: str, ledger_path: st
     wh.check_schema(spark, root, NEGATIVE_TABLES)
     rows = ds.negative_dataset(*(wh.read_table(spark, root, t) for t in NEGATIVE_TABLES))
     path = snap.snapshot_path(target, prefix, name, build)
-    result = snap.publish(spark, rows, path, name, None, ledger_path, content, service, build)
+    marker, resuming = _start_run(spark, target, "negative", build)
+    result = snap.publish(spark, rows, path, name, None, ledger_path, content, service, build, resuming=resuming)
+    fs.remove_own(spark, marker)
     result.path = _relative(target, result.path)
     return snap.results_frame(spark, [result]).drop("published_rows")

@@ -68,6 +68,17 @@ def previous_count(spark: SparkSession, ledger_path: str, dataset: str, content:
     return int(latest["count"]) if latest else 0
 
 
+def latest_two(spark: SparkSession, ledger_path: str, dataset: str, content: str, service: str) -> list:
+    """The two newest ledger rows of a dataset key (newest first), by the ledger's own ordering."""
+    if not fs.exists(spark, ledger_path):
+        return []
+    rows = (lg.read_ledger(spark, ledger_path)
+            .where((F.col("dataset") == dataset) & (F.col("content") == content) & (F.col("service") == service)
+                   & F.col("created_at").isNotNull())
+            .orderBy(F.col("created_at").desc(), lg.build_rank().desc(), F.col("count").desc()).limit(2))
+    return rows.collect()
+
+
 def count_at(spark: SparkSession, path: str) -> int | None:
     return spark.read.parquet(path).count() if fs.exists(spark, path) else None
 
@@ -123,10 +134,13 @@ def recover(spark: SparkSession, path: str, ledger_path: str) -> dict | None:
 
 def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, expected: int, ledger_path: str,
                    content: str = settings.CONTENT, service: str = settings.SERVICE, build: str = settings.BUILD,
-                   allow_shrink: bool = False, expected_is_written: bool = False) -> PublishResult:
+                   allow_shrink: bool = False, expected_is_written: bool = False,
+                   resuming: bool = False) -> PublishResult:
     """Gate a staged Parquet directory and, when it passes, make it the published version at ``path``.
 
-    ``stage`` must be a folder this run wrote; it is consumed (moved in or removed).
+    ``stage`` must be a folder this run wrote; it is consumed (moved in or removed). ``resuming``
+    marks a rerun after an interrupted job: a dataset that run already published (newest ledger row
+    of this build and count, and that many rows at ``path``) is not published a second time.
     """
     interrupted = recover(spark, path, ledger_path)
     written = spark.read.parquet(stage).count()
@@ -139,6 +153,13 @@ def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, exp
         fs.remove_own(spark, stage)
         return PublishResult(dataset, content, path, written, expected, interrupted["previous"], PUBLISHED,
                              count_at(spark, path))
+    if resuming:
+        newest = latest_two(spark, ledger_path, dataset, content, service)
+        if newest and newest[0]["build_number"] == build and newest[0]["count"] == written \
+                and count_at(spark, path) == written:
+            fs.remove_own(spark, stage)
+            earlier = int(newest[1]["count"]) if len(newest) > 1 else 0
+            return PublishResult(dataset, content, path, written, expected, earlier, PUBLISHED, written)
     previous = previous_count(spark, ledger_path, dataset, content, service)
     outcome = gate(written, expected, previous, allow_shrink)
     if outcome != PUBLISHED:
@@ -164,7 +185,7 @@ def stage_path(path: str) -> str:
 
 def publish(spark: SparkSession, df: DataFrame, path: str, dataset: str, expected: int | None, ledger_path: str,
             content: str = settings.CONTENT, service: str = settings.SERVICE, build: str = settings.BUILD,
-            files: int | None = None, allow_shrink: bool = False) -> PublishResult:
+            files: int | None = None, allow_shrink: bool = False, resuming: bool = False) -> PublishResult:
     """Stage ``df``, recount it, and replace the version at ``path`` only when the size gate passes.
 
     ``expected=None`` bounds the dataset by its own count.
@@ -172,7 +193,7 @@ def publish(spark: SparkSession, df: DataFrame, path: str, dataset: str, expecte
     stage = stage_path(path)
     write_snapshot(df, stage, files)
     return publish_staged(spark, stage, path, dataset, expected or 0, ledger_path, content, service, build,
-                          allow_shrink, expected_is_written=expected is None)
+                          allow_shrink, expected_is_written=expected is None, resuming=resuming)
 
 
 def results_frame(spark: SparkSession, results: list[PublishResult]) -> DataFrame:
