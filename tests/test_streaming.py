@@ -97,3 +97,36 @@ def test_answered_stream_merges_each_question_once(spark, tmp_path):
     got = rows_of(st.read_dataset(spark, out))
     assert got == rows_of(batch_answered(spark, root))
     assert sorted(k[0] for k in got) == [2, 5] and set(got.values()) == {1}
+
+
+def test_score_stream_scores_each_live_question_once(spark, tmp_path):
+    from labelforge.plans import training as tr
+    from labelforge.sources.bundle import EncodingSettings
+
+    # Made-up training texts: a marker word in the positives.
+    examples = spark.createDataFrame(
+        [(i, ("kontakt mail " if i % 3 == 0 else "") + f"frage nummer {i % 7} text", 1 if i % 3 == 0 else 0)
+         for i in range(1, 121)], "id long, question_text string, target int")
+    out = str(tmp_path / "model")
+    tr.train_and_evaluate(spark, examples, out,
+                          encoding=EncodingSettings(features="id_counts", model="logistic", max_features=50))
+    root = str(tmp_path / "wh")
+    schema = "id bigint, stripped_title string, title string, body string, created_at timestamp, is_deleted int"
+    batches = [[(1, "a", "Kontakt", "mail mich", T19, 0), (2, "b", "Frage", "text", T19, 0)],
+               [(3, "c", "Alt", None, T18, 1), (2, "b", "Frage", "text", T19, 0)],
+               [(4, "d", None, "kontakt", T19, 0), (5, "e", "Frage", "mail", T19, None)]]
+    write_parts(spark, f"{root}/questions.parquet", batches[:2], schema)
+    stream_out, ck = str(tmp_path / "scores"), str(tmp_path / "ck")
+
+    def run():
+        st.score_stream(spark, read_table_stream(spark, root, "questions", 1), f"{out}/bundle", stream_out,
+                        ck).awaitTermination()
+
+    run()
+    write_parts(spark, f"{root}/questions.parquet", batches[2:], schema, "append")
+    run()
+    got = {r["id"]: r["score"] for r in st.read_scores(spark, stream_out).collect()}
+    want = {r["id"]: r["score"] for r in
+            tr.batch_score(spark, spark.read.parquet(f"{root}/questions.parquet"), f"{out}/bundle").collect()}
+    assert sorted(got) == [1, 2, 4] and got == want
+    assert st.read_scores(spark, stream_out).count() == 3
