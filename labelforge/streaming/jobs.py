@@ -49,8 +49,14 @@ def answered_negatives_stream(ratings_stream: DataFrame, questions: DataFrame, a
     recent = sel.created_since(sel.live(questions), cutoff).select("id", "title", "body")
 
     def to_rows(batch: DataFrame) -> DataFrame:
+        # Question ids rise with creation time, so the batch's id range (two numbers) lets the scan of
+        # the static questions skip Parquet row groups instead of reading the whole table per batch.
+        low, high = batch.agg(F.min("question_id"), F.max("question_id")).first()
+        if low is None:
+            return ds.labelled_rows(recent.limit(0), label(settings.NEGATIVE_LABEL))
         ids = batch.join(tagged, "question_id", "left_semi").withColumnRenamed("question_id", "id")
-        rows = recent.join(ids, "id", "left_semi").dropDuplicates(["id"])
+        in_range = recent.where(F.col("id").between(int(low), int(high)))
+        rows = in_range.join(ids, "id", "left_semi").dropDuplicates(["id"])
         return ds.labelled_rows(rows, label(settings.NEGATIVE_LABEL))
 
     return merge_new_keys(good, "question_id", to_rows, out, checkpoint, available_now)
