@@ -6,9 +6,9 @@ negative job bounds itself by its own count, so its gate only guards against shr
 last accepted count.
 
 Each run leaves a marker in the target folder until it finishes. A rerun that finds the marker of
-the same job and build resumes: every publish first finishes or undoes its own interrupted step,
-and datasets the stopped run had already published are not published twice, so snapshots and
-ledger end as one clean run leaves them.
+a stopped run of the same job and build resumes it: every publish first resolves its interrupted
+step, and datasets the stopped run had already published are not published twice, so snapshots
+and ledger end as one clean run leaves them. The stopped run's marker is kept and marked resumed.
 """
 
 from __future__ import annotations
@@ -39,13 +39,22 @@ def _relative(target: str, path: str) -> str:
     return path[len(target.rstrip("/")) + 1:]
 
 
-def _start_run(spark: SparkSession, target: str, job: str, build: str) -> tuple[str, bool]:
-    """Mark an export run as started; returns the marker and whether an earlier run of the same job
-    and build stopped before finishing (its marker is still there)."""
-    marker = f"{target.rstrip('/')}/.{job}-export-{build}.running"
-    resuming = fs.exists(spark, marker)
+def _start_run(spark: SparkSession, target: str, job: str, build: str) -> tuple[str, list[str]]:
+    """Mark an export run as started. Returns this run's marker and the markers of earlier runs of
+    the same job and build that stopped before finishing (and were not resumed since)."""
+    base = f"{target.rstrip('/')}/.{job}-export-{build}"
+    stopped = [m for m in fs.glob(spark, f"{base}.running-*")
+               if not fs.exists(spark, m.replace(".running-", ".resumed-"))]
+    marker = f"{base}.running-{uuid.uuid4().hex[:12]}"
     fs.write_text(spark, marker, build)
-    return marker, resuming
+    return marker, stopped
+
+
+def _finish_run(spark: SparkSession, marker: str, stopped: list[str]) -> None:
+    """Record that the stopped runs were resumed, and remove this run's own marker."""
+    for m in stopped:
+        fs.write_text(spark, m.replace(".running-", ".resumed-"), "resumed")
+    fs.remove_own(spark, marker)
 
 
 def positive_export(spark: SparkSession, root: str, target: str, ledger_path: str,
@@ -67,7 +76,7 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
         raise SlugClash(f"selected datasets share the paths of slugs {clashes}")
     if not selected:
         return snap.results_frame(spark, []).drop("published_rows")
-    marker, resuming = _start_run(spark, target, "positive", build)
+    marker, stopped = _start_run(spark, target, "positive", build)
 
     index = spark.createDataFrame([(i, r["dataset"]) for i, r in enumerate(selected)], "_part int, reason string")
     chosen = reasons.join(F.broadcast(index), "reason")
@@ -87,9 +96,9 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
             spark.createDataFrame([], DATASET_SCHEMA).write.parquet(stage)
         path = snap.snapshot_path(target, prefix, r["slug"], build)
         results.append(snap.publish_staged(spark, stage, path, r["dataset"], expected.get(r["dataset"], 0),
-                                           ledger_path, content, service, build, resuming=resuming))
+                                           ledger_path, content, service, build, resuming=bool(stopped)))
     fs.remove_own(spark, staging)
-    fs.remove_own(spark, marker)
+    _finish_run(spark, marker, stopped)
     for res in results:
         res.path = _relative(target, res.path)
     return snap.results_frame(spark, results).drop("published_rows")
@@ -102,8 +111,9 @@ def negative_export(spark: SparkSession, root: str, target: str, ledger_path: st
     wh.check_schema(spark, root, NEGATIVE_TABLES)
     rows = ds.negative_dataset(*(wh.read_table(spark, root, t) for t in NEGATIVE_TABLES))
     path = snap.snapshot_path(target, prefix, name, build)
-    marker, resuming = _start_run(spark, target, "negative", build)
-    result = snap.publish(spark, rows, path, name, None, ledger_path, content, service, build, resuming=resuming)
-    fs.remove_own(spark, marker)
+    marker, stopped = _start_run(spark, target, "negative", build)
+    result = snap.publish(spark, rows, path, name, None, ledger_path, content, service, build,
+                          resuming=bool(stopped))
+    _finish_run(spark, marker, stopped)
     result.path = _relative(target, result.path)
     return snap.results_frame(spark, [result]).drop("published_rows")

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted."""
+    fs, p = _fs(spark, pattern)
+    statuses = fs.globStatus(p)
+    return sorted(str(st.getPath()) for st in statuses) if statuses else []
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

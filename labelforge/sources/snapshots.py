@@ -7,13 +7,15 @@ A snapshot lives at ``<target>/<prefix><slug>-ds/<build>``. Publishing:
 2. apply the size gate: ``previous <= written <= expected``, where previous is the ledger's latest
    accepted count (0 without history);
 3. on failure remove the stage and keep the old version; on success write an intent record
-   (``<path>.intent``) naming the stage, the backup name and the ledger row, move the old version
-   aside, move the stage in, append the ledger row, then drop the backup and the intent.
-
-If a run stops part-way, the next publish of the same path first reads the intent: if the ledger
-row is present the publish had completed and only its temporaries are removed; otherwise it is
-undone (the old version is put back). Either way snapshots and ledger end as one clean run leaves
-them. Readers should locate versions through the ledger, which is written last.
+   (``<path>.intent-<run>``) naming the stage, the backup name and the ledger row, move the old
+   version aside, move the stage in, append the ledger row, then remove the old version and the
+   intent. The previous version is removed only once the new one is in place and recorded.
+
+If a run stops part-way, the next publish of the same path first resolves the stopped run from its
+intent: if the ledger row is present the publish had completed; otherwise it is undone (the old
+version is moved back, a half-published new version is moved aside). Nothing the stopped run made
+is deleted; its intent is marked ``<path>.resolved-<run>``. Either way snapshots and ledger end as
+one clean run leaves them. Readers should locate versions through the ledger, which is written last.
 """
 
 from __future__ import annotations
@@ -95,41 +97,46 @@ class PublishResult:
     published_rows: int | None
 
 
-def _intent_path(path: str) -> str:
-    return f"{path}.intent"
+def _intent_path(path: str, run: str) -> str:
+    return f"{path}.intent-{run}"
+
+
+def _resolved_path(path: str, run: str) -> str:
+    return f"{path}.resolved-{run}"
 
 
 def recover(spark: SparkSession, path: str, ledger_path: str) -> dict | None:
-    """Finish or undo an interrupted publish of ``path``.
+    """Resolve publishes of ``path`` that stopped part-way.
 
-    Returns None when nothing was interrupted, else the interrupted publish's intent record with
-    ``state`` set to ``finished`` (its ledger row was written) or ``undone``.
+    Returns None when nothing was interrupted, else the newest interrupted publish's intent record
+    with ``state`` set to ``finished`` (its ledger row was written) or ``undone``.
     """
-    marker = _intent_path(path)
-    if not fs.exists(spark, marker):
-        return None
-    intent = json.loads(fs.read_text(spark, marker))
-    stage, backup = intent["stage"], intent["backup"]
-    row = lg.entries(spark, [(intent["dataset"], intent["content"], intent["count"])], intent["build"],
-                     intent["service"], datetime.fromisoformat(intent["created_at"]))
-    if lg.contains(spark, ledger_path, row):
-        fs.remove_own(spark, backup)
-        fs.remove_own(spark, stage)
-        fs.remove_own(spark, marker)
-        return {**intent, "state": "finished"}
-    if fs.exists(spark, stage):
-        # The new version never moved in; put the old one back if it was moved aside.
-        if not fs.exists(spark, path) and fs.exists(spark, backup):
-            fs.rename(spark, backup, path)
-    else:
-        # The new version is in place without its ledger row: move it out and restore the old one.
-        if fs.exists(spark, path):
-            fs.rename(spark, path, stage)
-        if fs.exists(spark, backup):
-            fs.rename(spark, backup, path)
-    fs.remove_own(spark, stage)
-    fs.remove_own(spark, marker)
-    return {**intent, "state": "undone"}
+    newest = None
+    for marker in fs.glob(spark, f"{path}.intent-*"):
+        run = marker.rsplit(".intent-", 1)[1]
+        if fs.exists(spark, _resolved_path(path, run)):
+            continue
+        intent = json.loads(fs.read_text(spark, marker))
+        row = lg.entries(spark, [(intent["dataset"], intent["content"], intent["count"])], intent["build"],
+                         intent["service"], datetime.fromisoformat(intent["created_at"]))
+        if lg.contains(spark, ledger_path, row):
+            state = "finished"
+        else:
+            state = "undone"
+            if fs.exists(spark, intent["stage"]):
+                # The new version never moved in; put the old one back if it was moved aside.
+                if not fs.exists(spark, path) and fs.exists(spark, intent["backup"]):
+                    fs.rename(spark, intent["backup"], path)
+            else:
+                # The new version is in place without its ledger row: move it aside, restore the old one.
+                if fs.exists(spark, path):
+                    fs.rename(spark, path, f"{path}.rolled-back-{run}")
+                if fs.exists(spark, intent["backup"]):
+                    fs.rename(spark, intent["backup"], path)
+        fs.write_text(spark, _resolved_path(path, run), state)
+        if newest is None or intent["created_at"] > newest["created_at"]:
+            newest = {**intent, "state": state}
+    return newest
 
 
 def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, expected: int, ledger_path: str,
@@ -165,17 +172,18 @@ def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, exp
     if outcome != PUBLISHED:
         fs.remove_own(spark, stage)
         return PublishResult(dataset, content, path, written, expected, previous, outcome, count_at(spark, path))
-    backup = f"{path}.backup-{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    backup = f"{path}.backup-{run}"
     created_at = lg.append_time(spark, ledger_path)
     intent = {"stage": stage, "backup": backup, "dataset": dataset, "content": content, "count": written,
               "service": service, "build": build, "created_at": created_at.isoformat(), "previous": previous}
-    fs.write_text(spark, _intent_path(path), json.dumps(intent))
+    fs.write_text(spark, _intent_path(path, run), json.dumps(intent))
     if fs.exists(spark, path):
         fs.rename(spark, path, backup)
     fs.rename(spark, stage, path)
     lg.append_ledger(spark, lg.entries(spark, [(dataset, content, written)], build, service, created_at), ledger_path)
     fs.remove_own(spark, backup)
-    fs.remove_own(spark, _intent_path(path))
+    fs.remove_own(spark, _intent_path(path, run))
     return PublishResult(dataset, content, path, written, expected, previous, outcome, count_at(spark, path))
 
 

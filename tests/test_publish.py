@@ -48,7 +48,7 @@ def test_gate_cases(spark, tmp_path, history, written, expected, outcome):
     else:
         assert result.published_rows is None and not os.path.exists(target)
         assert n_ledger == len(history)
-    assert not [p for p in os.listdir(tmp_path) if ".staging-" in p or ".backup-" in p or p.endswith(".intent")]
+    assert not [p for p in os.listdir(tmp_path) if ".staging-" in p or ".backup-" in p or ".intent-" in p]
 
 
 def test_failed_gate_keeps_old_version(spark, tmp_path):
@@ -108,8 +108,14 @@ def test_rerun_after_stop_equals_one_clean_run(spark, tmp_path, monkeypatch, ste
     assert len(got) == 6 and {r["decoded_title"].split()[0] for r in got} == {"new"}
     counts = sorted(r["count"] for r in lg.read_ledger(spark, ledger).collect())
     assert counts == [4, 6]
-    leftovers = [p for p in os.listdir(tmp_path) if ".staging-" in p or ".backup-" in p or p.endswith(".intent")]
-    assert leftovers == []
+    # The stopped run's intent is kept and marked resolved; nothing else of it is deleted.
+    names = [p for p in os.listdir(tmp_path) if not p.endswith(".crc")]  # checksums of the local file system
+    intents = [p.split(".intent-")[1] for p in names if ".intent-" in p]
+    resolved = [p.split(".resolved-")[1] for p in names if ".resolved-" in p]
+    assert len(intents) == 1 and intents == resolved
+    again = snap.publish(spark, rows(spark, 6, "new"), target, "d", 6, ledger)
+    assert again.outcome == "published"
+    assert sorted(p for p in os.listdir(tmp_path) if not p.endswith(".crc")) == sorted(names)
 
 
 def test_ledger_latest_and_shrinks(spark):
