@@ -143,23 +143,25 @@ def batch_score(spark: SparkSession, questions: DataFrame, bundle_path: str) ->
 def write_evaluation(spark: SparkSession, scores: DataFrame, out: str,
                      targets=settings.PRECISION_TARGETS, threshold: float = settings.DECISION_THRESHOLD) -> None:
     """Write the precision-recall curve, best F1, precision thresholds and confusion matrix."""
-    ev.pr_curve(scores).write.mode("overwrite").parquet(f"{out}/pr_curve")
+    ev.pr_curve(scores).write.parquet(f"{out}/pr_curve")
     curve = spark.read.parquet(f"{out}/pr_curve")
-    ev.best_f1(curve).write.mode("overwrite").parquet(f"{out}/best_f1")
+    ev.best_f1(curve).write.parquet(f"{out}/best_f1")
     write_thresholds(ev.thresholds_for_precision(spark, curve, targets), f"{out}/thresholds")
-    ev.confusion(scores, threshold).write.mode("overwrite").parquet(f"{out}/confusion")
+    ev.confusion(scores, threshold).write.parquet(f"{out}/confusion")
 
 
 def train_and_evaluate(spark: SparkSession, examples: DataFrame, out: str, vectors: DataFrame | None = None,
                        encoding: EncodingSettings | None = None, seed: int = settings.SEED) -> DataFrame:
     """The full training job: fit, score the test split, write evaluation tables and a bundle.
 
+    ``out`` must be a new folder: nothing already there is replaced.
+
     The bundle is reloaded and its scores of the test rows must equal the job's; a mismatch fails
     the job. Returns the test scores (id, target, score) as written under ``out/scores``.
     """
     encoding = encoding or EncodingSettings(features="id_counts", model="logistic")
     result = train(spark, examples, encoding, vectors, seed)
-    result.scores.write.mode("overwrite").parquet(f"{out}/scores")
+    result.scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     write_evaluation(spark, scores, out)
     save_bundle(result.bundle, f"{out}/bundle")

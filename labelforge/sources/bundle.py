@@ -48,12 +48,13 @@ class Bundle:
 
 def save_bundle(bundle: Bundle, path: str) -> None:
     spark = bundle.vocabulary.sparkSession
-    bundle.model.write().overwrite().save(f"{path}/model")
-    bundle.vocabulary.select("token", "token_id", "freq").write.mode("overwrite").parquet(f"{path}/vocabulary")
+    # A bundle is written once to a new path; an existing bundle is never replaced.
+    bundle.model.write().save(f"{path}/model")
+    bundle.vocabulary.select("token", "token_id", "freq").write.parquet(f"{path}/vocabulary")
     if bundle.matrix is not None:
-        bundle.matrix.write.mode("overwrite").parquet(f"{path}/matrix")
+        bundle.matrix.write.parquet(f"{path}/matrix")
     record = json.dumps(asdict(bundle.settings), sort_keys=True)
-    spark.createDataFrame([(record,)], "settings string").coalesce(1).write.mode("overwrite").text(f"{path}/settings")
+    spark.createDataFrame([(record,)], "settings string").coalesce(1).write.text(f"{path}/settings")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:

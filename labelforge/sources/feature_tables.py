@@ -18,7 +18,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> None:
-    vocabulary.select("token", "token_id", "freq").write.mode("overwrite").parquet(path)
+    vocabulary.select("token", "token_id", "freq").write.parquet(path)
 
 
 def load_vectors(spark: SparkSession, path: str, dim: int = settings.VECTOR_DIM,
@@ -30,5 +30,5 @@ def load_vectors(spark: SparkSession, path: str, dim: int = settings.VECTOR_DIM,
     vectors = spark.read.parquet(path)
     require_columns(vectors, ["token", "vector"])
     if quarantine:
-        vector_problems(vectors, dim).write.mode("overwrite").parquet(quarantine)
+        vector_problems(vectors, dim).write.parquet(quarantine)
     return valid_vectors(vectors, dim).select("token", F.col("vector").cast("array<float>").alias("vector"))

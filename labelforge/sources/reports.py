@@ -8,8 +8,10 @@ THRESHOLD_SCHEMA = "target double, threshold double"
 
 
 def write_thresholds(thresholds: DataFrame, path: str) -> None:
-    """Write one JSON record per target (plain fractions; a missing threshold is written as null)."""
-    (thresholds.select("target", "threshold").coalesce(1).write.mode("overwrite")
+    """Write one JSON record per target (plain fractions; a missing threshold is written as null).
+
+    The report goes to a new path; an existing report is not replaced."""
+    (thresholds.select("target", "threshold").coalesce(1).write
      .option("ignoreNullFields", "false").json(path))
 
 

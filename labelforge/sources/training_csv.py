@@ -19,11 +19,14 @@ _OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
             "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def write_examples_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write (id, question_text, target) with a header line ``id,question_text,target``."""
+def write_examples_csv(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write (id, question_text, target) with a header line ``id,question_text,target``.
+
+    ``mode`` is Spark's save mode; by default an existing file set is not replaced.
+    """
     out = df.select("id", "question_text", "target")
     out = out.repartition(files) if files else out
-    out.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.mode(mode).options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_examples_csv(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA,

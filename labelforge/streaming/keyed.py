@@ -39,6 +39,7 @@ def merge_new_keys(stream: DataFrame, key: str, transform: Callable[[DataFrame],
     first_seen = stream.dropDuplicates([key])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only this batch's own folder is replaced: a replay of the batch rewrites its earlier attempt.
         transform(batch).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
 
     writer = first_seen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
