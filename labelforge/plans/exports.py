@@ -69,6 +69,7 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
     wh.check_schema(spark, root, POSITIVE_TABLES)
     questions, reasons = (wh.read_table(spark, root, t) for t in POSITIVE_TABLES)
     catalog = cat.dataset_catalog(reasons, content, build, prefix)
+    # One row per selected reason (bounded by the allow-list): the job publishes each separately.
     selected = cat.selected_datasets(spark, catalog, allow, content).select("dataset", "slug").collect()
     slugs = [r["slug"] for r in selected]
     clashes = sorted({s for s in slugs if slugs.count(s) > 1})
@@ -80,6 +81,7 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
 
     index = spark.createDataFrame([(i, r["dataset"]) for i, r in enumerate(selected)], "_part int, reason string")
     chosen = reasons.join(F.broadcast(index), "reason")
+    # Reason rows per selected reason, including ids missing from the questions: each dataset's bound.
     expected = {r["reason"]: int(r["n"]) for r in chosen.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = (chosen.select(F.col("question_id").alias("id"), "reason", "_part")
             .join(questions.select("id", "title", "body"), "id"))
