@@ -6,6 +6,8 @@
   for the same question; approved negatives whose moderation was contradicted.
 * ``answers_before_question`` - answers dated before the question they answer (clock skew, late
   loads), which distort any answer-timing rule.
+* ``tag_label_rates`` - the positive share of training questions per allowed tag; a tag that almost
+  only carries one class can leak the label into a model.
 """
 
 from __future__ import annotations
@@ -61,3 +63,16 @@ def answers_before_question(answers: DataFrame, questions: DataFrame,
     return (joined.where(F.col("answer_created_at") < F.col("question_created_at"))
             .select("answer_id", "question_id", "answer_created_at", "question_created_at",
                     lag.alias("lag_seconds")))
+
+
+def tag_label_rates(examples: DataFrame, tag_names: DataFrame) -> DataFrame:
+    """Per allowed tag: training questions carrying it, how many are positive, and the share.
+
+    Tags are reduced to distinct (question, tag) pairs first, so repeated bridge rows count once and
+    a heavily used tag arrives at its group pre-aggregated.
+    """
+    pairs = tag_names.select(F.col("question_id").alias("id"), "normalized_tag").distinct()
+    joined = pairs.join(examples.select("id", "target"), "id")
+    return (joined.groupBy("normalized_tag")
+            .agg(F.count(F.lit(1)).alias("questions"), F.sum("target").cast("bigint").alias("positives"))
+            .withColumn("positive_rate", F.col("positives") / F.col("questions")))

@@ -280,6 +280,13 @@ FROM answers a JOIN (SELECT id, min(created_at) AS question_created_at FROM ques
 WHERE a.created_at < q.question_created_at"""
 
 
+TAG_LABEL_RATES_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}), p AS (SELECT DISTINCT question_id, normalized_tag FROM {TAG_NAMES_SQL})
+SELECT p.normalized_tag, count(*) AS questions, CAST(sum(t.target) AS BIGINT) AS positives,
+       sum(t.target) / count(*) AS positive_rate
+FROM p JOIN t ON t.id = p.question_id GROUP BY p.normalized_tag"""
+
+
 # --------------------------------------------------------------------------------------------
 # Table access
 
@@ -635,3 +642,8 @@ def moderation_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def answers_before_question(spark: SparkSession, root: str) -> DataFrame:
     answers, questions = _tables(spark, root, "answers", "questions")
     return quality.answers_before_question(answers, questions)
+
+
+def tag_label_rates(spark: SparkSession, root: str) -> DataFrame:
+    question_tags, tags = _tables(spark, root, "question_tags", "tags")
+    return quality.tag_label_rates(training_rows(spark, root), sel.question_tag_names(question_tags, tags))
