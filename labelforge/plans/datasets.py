@@ -158,12 +158,14 @@ def label_conflicts(questions: DataFrame, reasons: DataFrame, premoderation: Dat
     Counted on ids alone: positive rows are reason rows times question copies; negative rows are
     approved rows times live copies, plus one when the question is an answered negative.
     """
-    copies = questions.groupBy("id").agg(
+    pos = sel.ids_for_reason(reasons, reason).groupBy("question_id").agg(F.count(F.lit(1)).alias("reason_rows"))
+    # Only positive ids can conflict, so only their question rows are grouped.
+    positive_questions = questions.join(pos.select(F.col("question_id").alias("id")), "id", "left_semi")
+    copies = positive_questions.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("is_deleted") == 0).alias("live_copies"),
         F.max(F.when((F.col("is_deleted") == 0) & (F.col("created_at") >= F.lit(cutoff)), 1).otherwise(0))
         .alias("live_recent"))
-    pos = sel.ids_for_reason(reasons, reason).groupBy("question_id").agg(F.count(F.lit(1)).alias("reason_rows"))
     appr = sel.approved_ids(premoderation, status).groupBy("question_id").agg(
         F.count(F.lit(1)).alias("approved_rows"))
     answered = answered_question_ids(answers, ratings, question_tags, tags, minimum, stop_ids).withColumn(
