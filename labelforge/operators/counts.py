@@ -14,7 +14,9 @@ def question_copies(questions: DataFrame) -> DataFrame:
 def reason_row_counts(reasons: DataFrame, questions: DataFrame) -> DataFrame:
     """Per reason (null is its own group): rows, distinct questions, distinct questions found in
     ``questions``, and the rows a positive build for that reason would give (0 for null)."""
-    copies = question_copies(questions).withColumnRenamed("id", "question_id")
+    # Only questions named by some reason row are counted, so the grouping shuffles just those rows.
+    named = reasons.select(F.col("question_id").alias("id")).distinct()
+    copies = question_copies(questions.join(named, "id", "left_semi")).withColumnRenamed("id", "question_id")
     joined = reasons.select("question_id", "reason").join(copies, "question_id", "left")
     return joined.groupBy("reason").agg(
         F.count(F.lit(1)).alias("reason_rows"),
