@@ -68,14 +68,14 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) ->
     return ids[best], exact[best]
 
 
-def search(rows: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.45, vec_id: str = "vec_id",
+def search(rows: DataFrame, queries: DataFrame, k: int = 20, share: float = 1.0, vec_id: str = "vec_id",
            vector: str = "embedding") -> DataFrame:
     """Find for each query the ``k`` rows with the largest inner products, itself left out.
 
     Rows are cut into blocks of about ``BLOCK`` vectors, each with a forest of its own, and every query
-    searches every block. In a block, it looks at vectors until prefixes have matched ``share`` times the
-    block's size. Unrelated directions need this large share for a recall of over 0.9; clustered
-    vectors are found with less. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    searches every block. There, the trees go up until their matches add up to ``share`` times the block's
+    size; one vector may match in several trees. Unrelated directions need the large default for a
+    recall of over 0.95 at any size; clustered vectors are found with far less. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     Vectors that are null, zero or not finite take no part. All vectors must have the same length.
     """
     data, asked = usable_vectors(rows, vec_id, vector), usable_vectors(queries, vec_id, vector)
