@@ -102,8 +102,8 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 20, share: float = 1.0,
                 if not mine.any() or not len(asking):
                     continue
                 own, own_ids = values[mine], ids[mine]
-                found = []
-                for q, near in zip(asking, HashForest(own, longest).candidates(values[asking], int(share * len(own)) + k)):
+                found, least = [], int(share * len(own)) + TREES * (k + 1)  # so over k different vectors, if there are any
+                for q, near in zip(asking, HashForest(own, longest).candidates(values[asking], least)):
                     near = near[own_ids[near] != ids[q]]
                     best, scores = nearest(own[near], own_ids[near], values[q], k)
                     found.append((np.full(len(best), ids[q]), best, scores))

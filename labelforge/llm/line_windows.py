@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from labelforge.llm.tables import slices
 
@@ -50,7 +51,7 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return later.groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     """Texts without the filled lines at the given places; null where no places are given."""
     def kept(body: str, gone: set[int]) -> Iterator[str]:
