@@ -63,8 +63,9 @@ def packed_id_matrices(spark: SparkSession, root: str) -> DataFrame:
 
 def fullest_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Places of all documents in as few sequences of 2048 tokens as possible."""
-    packed = slack_packing.pack_documents(read_table(spark, root, "documents"), tokenizer(WORD_TOKENIZER), SEQUENCE)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    packed = slack_packing.pack_documents(read_table(spark, root, "documents"), tokenizer(WORD_TOKENIZER), SEQUENCE,
+                                          of_ids=F.crc32("ids"))
+    return packed.withColumnRenamed("ids", "ids_crc32")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

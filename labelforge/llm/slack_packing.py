@@ -14,7 +14,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelforge.llm.tables import slices, word_chunks, word_table, worker_table
@@ -98,13 +98,14 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int,
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 0,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", of_ids: Column | None = None) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens, as few as found.
 
     A document is its token ids and ``end_id``; only longer ones are cut, and only the last piece may
     be shorter. Null and empty texts hold ``end_id`` alone. Returns one row per piece: ``doc_id``,
     ``piece``, ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian 32-bit),
-    ``sequence_id`` and ``offset``, its gapless place in that sequence.
+    ``sequence_id`` and ``offset``, its gapless place in that sequence. A caller that needs less than
+    all ids gives an expression over ``ids`` as ``of_ids``, whose value then stands in their place.
     """
     spark = docs.sparkSession
     pieces = materialize(cut_documents(docs, tokenizer, capacity, end_id, doc_id, text), "pieces")
@@ -114,6 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = spark.createDataFrame(slack_plan(counts, capacity) or [(0, 0, -1, 0, 0)],
                                  "length long, first long, last long, sequence long, offset long")
+    if of_ids is not None:
+        pieces = pieces.withColumn("ids", of_ids)
     numbered = pieces.join(bases, ["length", "task"]).withColumn("number", F.col("base") + F.col("nth"))
     places = F.broadcast(plan.withColumnRenamed("length", "planned"))  # a few rows per possible length
     here = (F.col("length") == F.col("planned")) & F.col("number").between(F.col("first"), F.col("last"))
