@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import ChunkTable, cuts, worker_table
+from labelforge.llm.tables import ChunkTable, text_cuts, worker_table
 
 WORDS = 1 << 14  # buckets of hashed words
 BINS = 16  # per statistic
@@ -92,6 +92,15 @@ def features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None,
     return text, bucket, value, statistics
 
 
+def sample_features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None = None) -> list[np.ndarray]:
+    """``features`` of many texts, described a part at a time to save memory."""
+    parts = []
+    for cut in text_cuts(texts, 1_000_000):
+        text, *rest = features(texts[cut], recorded[cut], edges)
+        parts.append((text + cut.start, *rest))
+    return [np.concatenate(column, axis=-1) for column in zip(*parts)]
+
+
 def raw_scores(model: QualityModel, text: np.ndarray, feature: np.ndarray, value: np.ndarray, n: int,
                ) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each of ``n`` texts (each with a feature or more), and its sums of factors."""
@@ -107,9 +116,9 @@ def fit_machine(texts: list[str], recorded: np.ndarray, labels: np.ndarray, rank
                 rate: float = 0.1, decay: float = 1e-4, batch: int = 128, seed: int = 11) -> QualityModel:
     """Fit by stochastic gradient steps, each feature with its own falling rate."""
     rng = np.random.default_rng(seed)
-    statistics = describe(texts, recorded)[3]
+    statistics = sample_features(texts, recorded)[3]
     edges = np.quantile(statistics, np.arange(1, BINS) / BINS, axis=1).T
-    text, feature, value, _ = features(texts, recorded, edges)
+    text, feature, value, _ = sample_features(texts, recorded, edges)
     ends = np.searchsorted(text, np.arange(len(texts) + 1))
     share = np.clip(labels.mean(), 0.01, 0.99)
     bias, weights, factors = np.log(share / (1 - share)), np.zeros(FEATURES), rng.normal(0, 0.02, (FEATURES, rank))
@@ -139,7 +148,7 @@ def _recorded(length: str | None) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                length: str | None = "n_chars", label: str = "quality", sample: int = 5_000) -> QualityModel:
+                length: str | None = "n_chars", label: str = "quality", sample: int = 3_000) -> QualityModel:
     """Fit on about ``sample`` labelled documents, drawn by a hash of their id.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 good, 0 bad; nulls are left out). The sample bounds
@@ -171,7 +180,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", leng
         for batch, lengths in batches:
             texts, recorded = [t or "" for t in batch], lengths.to_numpy()
             odds = [np.zeros(0)]
-            for cut in cuts(texts, 2_000_000):
+            for cut in text_cuts(texts, 2_000_000):
                 text, feature, value, _ = features(texts[cut], recorded[cut], shared.value.edges)
                 odds.append(raw_scores(shared.value, text, feature, value, len(texts[cut]))[0])
             yield pd.Series(1 / (1 + np.exp(-np.concatenate(odds))))

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The characters that the tokenizers' patterns take as white space (Unicode's White_Space property).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -29,7 +30,7 @@ class ChunkTable:
     second tier starts anew, so memory stays bounded while every lookup is still answered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 250_000):
         self.encode, self.frequent, self.limit = encode, frequent or {}, limit
         self.values = dict(self.frequent)
 
@@ -57,23 +58,27 @@ def read_model(folder: str, name: str) -> bytes:
     return Path(folder, name).read_bytes()
 
 
-def cuts(texts: list[str], most: int) -> Iterator[slice]:
-    """Cut a list of texts into runs of about ``most`` characters, each of one text at least."""
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+def cuts(lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut items of these lengths into runs that add up to about ``most``, each of one item at least."""
+    ends = np.cumsum(lengths.astype(np.int64) + 1)
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, side="right")))
         yield slice(start, end)
         start = end
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4_000_000,
+def text_cuts(texts: list[str], most: int) -> Iterator[slice]:
+    return cuts(np.fromiter(map(len, texts), np.int64, len(texts)), most)
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 2_000_000,
            ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut batches into parts of about ``most`` characters, each with its texts (null as empty)."""
+    """Cut batches into parts of about ``most`` bytes of text, each with its texts (null as empty)."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        for cut in cuts(texts, most):
-            yield batch.slice(cut.start, cut.stop - cut.start), texts[cut]
+        for cut in cuts(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), most):
+            rows = batch.slice(cut.start, cut.stop - cut.start)
+            yield rows, [t or "" for t in rows.column(text).to_pylist()]
 
 
 # ---- subword pieces (SentencePiece BPE) ---------------------------------------------------------
