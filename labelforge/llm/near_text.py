@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelforge.llm.components import connected_components, key_runs, spread_join
-from labelforge.llm.tables import ChunkTable, slices, worker_table
+from labelforge.llm.tables import ChunkTable, slices
 from labelforge.session import materialize
 
 SIDE_KEYS = 8  # keys on either side; their pairs make SIDE_KEYS ** 2 tables
@@ -32,13 +32,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
+def word_hashes() -> ChunkTable:
+    return ChunkTable(lambda new: map(xxhash.xxh3_64_intdigest, new))
+
+
+def shingle_sets(texts: list[str], width: int, table: ChunkTable) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles of ``width`` words.
 
     Words stand between ASCII white space, with A-Z in lower case. A text with fewer words is one
     shingle; one without words has none.
     """
-    table = worker_table(("word hashes",), lambda: ChunkTable(lambda new: map(xxhash.xxh3_64_intdigest, new)))
     words = [t.encode().lower().split() for t in texts]
     of = table.covering(words).__getitem__
     sets = []
@@ -69,8 +72,9 @@ def side_keys(sets: list[np.ndarray]) -> np.ndarray:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set size, the digest of its set, and its left and right keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_hashes()
         for rows, texts in slices(batches, "text", 2_000_000):
-            sets = shingle_sets(texts, width)
+            sets = shingle_sets(texts, width, table)
             filled = [s for s in sets if len(s)]
             keys = iter(side_keys(filled) if filled else ())
             own = [next(keys) if len(s) else np.zeros(0, np.int64) for s in sets]
@@ -167,8 +171,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blocks = compared_blocks(texts, clumps(texts), least_percent)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_hashes()
         for rows, texts in slices(batches, "text", 2_000_000):
-            sets = pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())
+            sets = pa.array([s.tobytes() for s in shingle_sets(texts, width, table)], pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column("text_id"), rows.column("blocks"), sets],
                                              names=["text_id", "blocks", "shingles"])
 

@@ -7,14 +7,13 @@ markers, each distinct marked word is segmented once, and the ids are joined bac
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import piece_chunks, piece_table, slices, worker_table
+from labelforge.llm.tables import piece_chunks, piece_table, slices
 
 
 def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text",
@@ -25,13 +24,12 @@ def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: s
     that the model makes of those ids again. Null and empty texts hold the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    key = ("pieces", sha256(model).digest())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        table = worker_table(key, lambda: piece_table(shared.value, "<i4"))
+        table = piece_table(shared.value, "<i4")
         end = np.array([processor.eos_id()], dtype="<i4").tobytes()
         for rows, texts in slices(batches, "text", 1_000_000):
             chunks = list(map(piece_chunks, texts))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import ChunkTable, text_cuts, worker_table
+from labelforge.llm.tables import ChunkTable, text_cuts
 
 WORDS = 1 << 14  # buckets of hashed words
 BINS = 16  # per statistic
@@ -49,9 +49,8 @@ def _word_values(words: list[str]) -> list[int]:
     return (buckets + (counts << np.arange(16, 48, 8)).sum(axis=1)).tolist()
 
 
-def describe(texts: list[str], recorded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def describe(texts: list[str], recorded: np.ndarray, table: ChunkTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, word bucket) pairs, sorted, as two arrays; each text's word count; its statistics."""
-    table = worker_table(("word values",), lambda: ChunkTable(_word_values))
     words = list(map(str.split, texts))
     of = table.covering(words).__getitem__
     sizes = np.array(list(map(len, words)), dtype=np.int64)
@@ -74,13 +73,13 @@ def describe(texts: list[str], recorded: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs // WORDS, pairs % WORDS, distinct, statistics
 
 
-def features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None,
+def features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None, table: ChunkTable,
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows (text, feature, value), sorted by text, and the statistics they come from.
 
     Words share a total square of 1; each statistic switches on the feature of its bin.
     """
-    text, bucket, distinct, statistics = describe(texts, recorded)
+    text, bucket, distinct, statistics = describe(texts, recorded, table)
     value = 1 / np.sqrt(distinct[text])
     if edges is not None:
         bins = np.stack([np.searchsorted(e, s) + WORDS + BINS * i for i, (e, s) in enumerate(zip(edges, statistics))])
@@ -94,9 +93,9 @@ def features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None,
 
 def sample_features(texts: list[str], recorded: np.ndarray, edges: np.ndarray | None = None) -> list[np.ndarray]:
     """``features`` of many texts, described a part at a time to save memory."""
-    parts = []
+    parts, table = [], ChunkTable(_word_values)
     for cut in text_cuts(texts, 1_000_000):
-        text, *rest = features(texts[cut], recorded[cut], edges)
+        text, *rest = features(texts[cut], recorded[cut], edges, table)
         parts.append((text + cut.start, *rest))
     return [np.concatenate(column, axis=-1) for column in zip(*parts)]
 
@@ -177,11 +176,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", leng
 
     @F.pandas_udf("double")
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        table = ChunkTable(_word_values)
         for batch, lengths in batches:
             texts, recorded = [t or "" for t in batch], lengths.to_numpy()
             odds = [np.zeros(0)]
             for cut in text_cuts(texts, 2_000_000):
-                text, feature, value, _ = features(texts[cut], recorded[cut], shared.value.edges)
+                text, feature, value, _ = features(texts[cut], recorded[cut], shared.value.edges, table)
                 odds.append(raw_scores(shared.value, text, feature, value, len(texts[cut]))[0])
             yield pd.Series(1 / (1 + np.exp(-np.concatenate(odds))))
 

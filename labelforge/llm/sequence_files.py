@@ -8,7 +8,6 @@ sequence that still has room.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import piece_chunks, piece_table, slices, worker_table
+from labelforge.llm.tables import piece_chunks, piece_table, slices
 
 SEQUENCES = ("sequence_id long, doc_ids array<long>, doc_starts array<int>, cu_seqlens array<int>, "
              "input_ids binary, position_ids binary")
@@ -83,7 +82,6 @@ def packed_sequences(docs: DataFrame, model: bytes, length: int = 2048, doc_id:
     bounds its memory; one sequence of each such group may stay part-filled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    key = ("packed sequences", sha256(model).digest())
 
     def rows(pieces: list[tuple[int, int, np.ndarray]], first: int, end: int) -> pa.RecordBatch:
         sequences = best_fit_decreasing([len(p[2]) for p in pieces], length)
@@ -106,7 +104,7 @@ def packed_sequences(docs: DataFrame, model: bytes, length: int = 2048, doc_id:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
-        table = worker_table(key, lambda: piece_table(shared.value, "<u2"))
+        table = piece_table(shared.value, "<u2")
         end = sentencepiece.SentencePieceProcessor(model_proto=shared.value).eos_id()
         closing = np.array([end], dtype="<u2").tobytes()
         first, held, pieces = TaskContext.get().partitionId() << 33, 0, []

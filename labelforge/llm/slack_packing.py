@@ -9,7 +9,6 @@ numbered within their length and look up their place in the resulting plan.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import slices, word_chunks, word_table, worker_table
+from labelforge.llm.tables import slices, word_chunks, word_table
 from labelforge.session import materialize
 
 
@@ -72,11 +71,10 @@ def slack_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
 def cut_documents(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
     """Pieces of at most ``capacity`` tokens, with their ids and a number among the task's pieces of that length."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    key = ("slack packing", sha256(tokenizer).digest())
     names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = worker_table(key, lambda: word_table(shared.value))
+        table = word_table(shared.value)
         closing = np.array([end_id], dtype="<u4").tobytes()
         task, seen, width = TaskContext.get().partitionId(), [0] * (capacity + 1), 4 * capacity
         for batch, texts in slices(batches, "text"):

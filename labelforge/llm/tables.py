@@ -1,8 +1,8 @@
-"""Per-worker tables of encoded text chunks.
+"""Tables of encoded text chunks, one per task.
 
 Most of a corpus repeats a small set of words. The tokenizers treat a word between white space on
-its own, so each worker process encodes a distinct chunk once, keeps the result, and encodes whole
-texts by lookups. Tables outlive a task: Spark reuses its Python workers.
+its own, so a task encodes each distinct chunk once, keeps the result, and encodes whole texts by
+lookups. The table goes when the task ends, which leaves its memory to the next.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Python's split() also splits at these; the tokenizers keep them as text.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-_worker_tables: dict[tuple, ChunkTable] = {}
-
 
 class ChunkTable:
     """Values by chunk: a fixed tier of frequent chunks and a bounded tier filled as others turn up.
@@ -30,7 +28,7 @@ class ChunkTable:
     second tier starts anew, so memory stays bounded while every lookup is still answered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 250_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 600_000):
         self.encode, self.frequent, self.limit = encode, frequent or {}, limit
         self.values = dict(self.frequent)
 
@@ -45,14 +43,6 @@ class ChunkTable:
         return self.values
 
 
-def worker_table(key: tuple, make: Callable[[], ChunkTable]) -> ChunkTable:
-    """This worker's table for ``key``, made on first use."""
-    if key not in _worker_tables:
-        _worker_tables.clear()  # one table at a time: memory is shared with the other workers
-        _worker_tables[key] = make()
-    return _worker_tables[key]
-
-
 def read_model(folder: str, name: str) -> bytes:
     """A tokenizer file's content, read on the driver and sent to the workers with the task."""
     return Path(folder, name).read_bytes()

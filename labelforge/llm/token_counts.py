@@ -1,7 +1,7 @@
 """Token counts of texts by a two-tier lookup on the map side.
 
 A compact table of the most frequent pre-token groups and their token counts is sent to every
-worker; what it lacks is encoded once per worker and kept there. No pre-token is ever shuffled.
+worker; what it lacks is encoded once per task and kept there. No pre-token is ever shuffled.
 """
 
 from __future__ import annotations
@@ -9,14 +9,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from hashlib import sha256
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import WHITE, ChunkTable, slices, worker_table
+from labelforge.llm.tables import WHITE, ChunkTable, slices
 
 # White space and the text after it: byte-level BPE patterns never join text with white space that follows it.
 _groups = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -54,7 +53,6 @@ def token_counts(docs: DataFrame, tokenizer: bytes, doc_id: str = "doc_id", text
     top = frequent_groups(docs, text, frequent, sample_docs)
     encoded = Tokenizer.from_str(tokenizer.decode()).encode_batch_fast(top, add_special_tokens=False)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, dict(zip(top, map(len, encoded)))))
-    key = ("token counts", sha256(tokenizer).digest())
 
     def make() -> ChunkTable:
         model, lengths = shared.value
@@ -62,7 +60,7 @@ def token_counts(docs: DataFrame, tokenizer: bytes, doc_id: str = "doc_id", text
         return ChunkTable(lambda new: map(len, own.encode_batch_fast(new, add_special_tokens=False)), lengths)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = worker_table(key, make)
+        table = make()
         for rows, texts in slices(batches, "text"):
             groups = list(map(_groups.findall, texts))
             of = table.covering(groups).__getitem__
