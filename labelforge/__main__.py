@@ -1,8 +1,8 @@
 """Command line for the daily jobs and the named reports.
 
-    python -m labelforge positive-export --root WAREHOUSE --target DATASETS --ledger LEDGER [--allow ...] [--build 1.61]
-    python -m labelforge negative-export --root WAREHOUSE --target DATASETS --ledger LEDGER [--build 1.61]
-    python -m labelforge train --root WAREHOUSE --out MODEL_DIR [--vectors WAREHOUSE_VECTORS]
+    python -m labelforge positive-export --root WAREHOUSE --target DATASETS --ledger LEDGER [--allow ...] --build 1.61
+    python -m labelforge negative-export --root WAREHOUSE --target DATASETS --ledger LEDGER --build 1.61
+    python -m labelforge train --root WAREHOUSE --out MODEL_DIR
     python -m labelforge score --root WAREHOUSE --bundle MODEL_DIR/bundle --out SCORES
     python -m labelforge report NAME --root WAREHOUSE --out RESULT
 
@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--root", required=True, help="warehouse root holding <table>.parquet")
         job.add_argument("--target", required=True, help="folder the snapshots are published under")
         job.add_argument("--ledger", required=True, help="export ledger table (Parquet)")
-        job.add_argument("--build", default=settings.BUILD)
+        job.add_argument("--build", required=True, help="version to publish, such as 1.61")
     pos.add_argument("--allow", default=f"{settings.CONTENT}.{settings.CONTACT_REQUEST}",
                      help="comma-separated content.name entries")
 

@@ -60,11 +60,11 @@ def _finish_run(spark: SparkSession, marker: str, stopped: list[str]) -> None:
 def positive_export(spark: SparkSession, root: str, target: str, ledger_path: str,
                     allow: str = f"{settings.CONTENT}.{settings.CONTACT_REQUEST}", build: str = settings.BUILD,
                     prefix: str = settings.POSITIVE_PREFIX, content: str = settings.CONTENT,
-                    service: str = settings.SERVICE, files_per_dataset: int = 8) -> DataFrame:
+                    service: str = settings.SERVICE) -> DataFrame:
     """Publish one snapshot per selected deletion reason; one result row per selected reason.
 
-    The staged rows are spread over ``files_per_dataset`` files per dataset (a salted repartition of
-    the selected rows only), instead of one small file per scan task and dataset.
+    The staged rows are balanced over tasks by size, so that a small dataset has one file and the
+    number of writers grows with a large one.
     """
     wh.check_schema(spark, root, POSITIVE_TABLES)
     questions, reasons = (wh.read_table(spark, root, t) for t in POSITIVE_TABLES)
@@ -86,8 +86,7 @@ def positive_export(spark: SparkSession, root: str, target: str, ledger_path: st
     rows = (chosen.select(F.col("question_id").alias("id"), "reason", "_part")
             .join(questions.select("id", "title", "body"), "id"))
     staged = ds.labelled_rows(rows, label(F.col("reason")), carry=("_part",))
-    salt = F.pmod(F.xxhash64("question_id", "decoded_title", "decoded_body"), F.lit(files_per_dataset))
-    staged = staged.repartition(len(selected) * files_per_dataset, "_part", salt)
+    staged = staged.hint("rebalance", F.col("_part"))
     staging = f"{target.rstrip('/')}/.staging-{uuid.uuid4().hex[:12]}"
     staged.write.partitionBy("_part").parquet(staging)
 

@@ -2,20 +2,20 @@
 
 A snapshot lives at ``<target>/<prefix><slug>-ds/<build>``. Publishing:
 
-1. stage the rows next to the published version (``<path>.staging-<run>``) and recount them from
-   the staged files;
+1. stage the rows under ``<target>/.publishing``, away from the published versions, and recount them
+   from the staged files;
 2. apply the size gate: ``previous <= written <= expected``, where previous is the ledger's latest
    accepted count (0 without history);
-3. on failure remove the stage and keep the old version; on success write an intent record
-   (``<path>.intent-<run>``) naming the stage, the backup name and the ledger row, move the old
+3. on failure remove the stage and keep the old version; on success write an intent record naming the stage, the backup name and the ledger row, move the old
    version aside, move the stage in, append the ledger row, then remove the old version and the
    intent. The previous version is removed only once the new one is in place and recorded.
 
 If a run stops part-way, the next publish of the same path first resolves the stopped run from its
 intent: if the ledger row is present the publish had completed; otherwise it is undone (the old
 version is moved back, a half-published new version is moved aside). Nothing the stopped run made
-is deleted; its intent is marked ``<path>.resolved-<run>``. Either way snapshots and ledger end as
-one clean run leaves them. Readers should locate versions through the ledger, which is written last.
+is deleted; its intent is marked as resolved. Either way snapshots and ledger end as one clean run
+leaves them. Rows count as published already only if their fingerprint says so, never by their number.
+Readers should locate versions through the ledger, which is written last.
 """
 
 from __future__ import annotations
@@ -97,12 +97,18 @@ class PublishResult:
     published_rows: int | None
 
 
-def _intent_path(path: str, run: str) -> str:
-    return f"{path}.intent-{run}"
+def aside(path: str, kind: str, run: str) -> str:
+    """Where a publish of ``path`` keeps its own files: a hidden folder that no reader of versions lists."""
+    folder, dataset, version = path.rsplit("/", 2)
+    return f"{folder}/.publishing/{dataset}/{version}.{kind}-{run}"
 
 
-def _resolved_path(path: str, run: str) -> str:
-    return f"{path}.resolved-{run}"
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The row count and an order-free sum of row hashes: equal for equal rows, whatever their order."""
+    rows = spark.read.parquet(path)
+    hashes = F.xxhash64(*(F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in sorted(rows.columns)))
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(hashes.cast("decimal(38,0)"))).first()
+    return f"{n}:{total}"
 
 
 def recover(spark: SparkSession, path: str, ledger_path: str) -> dict | None:
@@ -112,9 +118,9 @@ def recover(spark: SparkSession, path: str, ledger_path: str) -> dict | None:
     with ``state`` set to ``finished`` (its ledger row was written) or ``undone``.
     """
     newest = None
-    for marker in fs.glob(spark, f"{path}.intent-*"):
+    for marker in fs.glob(spark, aside(path, "intent", "*")):
         run = marker.rsplit(".intent-", 1)[1]
-        if fs.exists(spark, _resolved_path(path, run)):
+        if fs.exists(spark, aside(path, "resolved", run)):
             continue
         intent = json.loads(fs.read_text(spark, marker))
         row = lg.entries(spark, [(intent["dataset"], intent["content"], intent["count"])], intent["build"],
@@ -130,10 +136,10 @@ def recover(spark: SparkSession, path: str, ledger_path: str) -> dict | None:
             else:
                 # The new version is in place without its ledger row: move it aside, restore the old one.
                 if fs.exists(spark, path):
-                    fs.rename(spark, path, f"{path}.rolled-back-{run}")
+                    fs.rename(spark, path, aside(path, "rolled-back", run))
                 if fs.exists(spark, intent["backup"]):
                     fs.rename(spark, intent["backup"], path)
-        fs.write_text(spark, _resolved_path(path, run), state)
+        fs.write_text(spark, aside(path, "resolved", run), state)
         if newest is None or intent["created_at"] > newest["created_at"]:
             newest = {**intent, "state": state}
     return newest
@@ -146,16 +152,17 @@ def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, exp
     """Gate a staged Parquet directory and, when it passes, make it the published version at ``path``.
 
     ``stage`` must be a folder this run wrote; it is consumed (moved in or removed). ``resuming``
-    marks a rerun after an interrupted job: a dataset that run already published (newest ledger row
-    of this build and count, and that many rows at ``path``) is not published a second time.
+    marks a rerun after an interrupted job: a dataset that run already published (the newest ledger row
+    is of this build, and ``path`` holds the same rows) is not published a second time.
     """
     interrupted = recover(spark, path, ledger_path)
     written = spark.read.parquet(stage).count()
     if expected_is_written:
         expected = written
-    same = (dataset, content, service, build, written)
+    staged_print = fingerprint(spark, stage)
+    same = (dataset, content, service, build, staged_print)
     if interrupted and interrupted["state"] == "finished" and same == tuple(
-            interrupted[k] for k in ("dataset", "content", "service", "build", "count")):
+            interrupted.get(k) for k in ("dataset", "content", "service", "build", "fingerprint")):
         # The interrupted run had already published these rows; finishing it is this run's publish.
         fs.remove_own(spark, stage)
         return PublishResult(dataset, content, path, written, expected, interrupted["previous"], PUBLISHED,
@@ -163,7 +170,7 @@ def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, exp
     if resuming:
         newest = latest_two(spark, ledger_path, dataset, content, service)
         if newest and newest[0]["build_number"] == build and newest[0]["count"] == written \
-                and count_at(spark, path) == written:
+                and fs.exists(spark, path) and fingerprint(spark, path) == staged_print:
             fs.remove_own(spark, stage)
             earlier = int(newest[1]["count"]) if len(newest) > 1 else 0
             return PublishResult(dataset, content, path, written, expected, earlier, PUBLISHED, written)
@@ -173,22 +180,23 @@ def publish_staged(spark: SparkSession, stage: str, path: str, dataset: str, exp
         fs.remove_own(spark, stage)
         return PublishResult(dataset, content, path, written, expected, previous, outcome, count_at(spark, path))
     run = uuid.uuid4().hex[:12]
-    backup = f"{path}.backup-{run}"
+    backup = aside(path, "backup", run)
     created_at = lg.append_time(spark, ledger_path)
     intent = {"stage": stage, "backup": backup, "dataset": dataset, "content": content, "count": written,
-              "service": service, "build": build, "created_at": created_at.isoformat(), "previous": previous}
-    fs.write_text(spark, _intent_path(path, run), json.dumps(intent))
+              "service": service, "build": build, "created_at": created_at.isoformat(), "previous": previous,
+              "fingerprint": staged_print}
+    fs.write_text(spark, aside(path, "intent", run), json.dumps(intent))
     if fs.exists(spark, path):
         fs.rename(spark, path, backup)
     fs.rename(spark, stage, path)
     lg.append_ledger(spark, lg.entries(spark, [(dataset, content, written)], build, service, created_at), ledger_path)
     fs.remove_own(spark, backup)
-    fs.remove_own(spark, _intent_path(path, run))
+    fs.remove_own(spark, aside(path, "intent", run))
     return PublishResult(dataset, content, path, written, expected, previous, outcome, count_at(spark, path))
 
 
 def stage_path(path: str) -> str:
-    return f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    return aside(path, "staging", uuid.uuid4().hex[:12])
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, dataset: str, expected: int | None, ledger_path: str,

@@ -49,6 +49,22 @@ def test_positive_export_rerun_after_stop(spark, sf001, tmp_path, monkeypatch, s
     assert snapshot_rows(spark, target, rerun) == snapshot_rows(spark, clean_target, clean)
 
 
+def test_writers_grow_with_the_data(spark, sf001, tmp_path):
+    def files(size: str) -> int:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joined in several tasks, as large tables are
+        try:
+            target = str(tmp_path / size)
+            (row,) = exports.positive_export(spark, sf001, target, f"{target}-ledger", build="1.61").where(
+                "dataset = 'contact-request'").collect()
+            return len(spark.read.parquet(f"{target}/{row['path']}").inputFiles())
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    assert files("64m") == 1 < files("1k")
+
+
 def test_schema_check_stops_export(spark, tmp_path):
     root = str(tmp_path / "wh")
     spark.createDataFrame([(1, "x")], "question_id int, reason string").write.parquet(f"{root}/deletion_reasons.parquet")

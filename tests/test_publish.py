@@ -109,13 +109,39 @@ def test_rerun_after_stop_equals_one_clean_run(spark, tmp_path, monkeypatch, ste
     counts = sorted(r["count"] for r in lg.read_ledger(spark, ledger).collect())
     assert counts == [4, 6]
     # The stopped run's intent is kept and marked resolved; nothing else of it is deleted.
-    names = [p for p in os.listdir(tmp_path) if not p.endswith(".crc")]  # checksums of the local file system
+    assert sorted(os.listdir(tmp_path)) == ["ledger", "snap"]  # only real versions where readers look
+    hidden = tmp_path.parent / ".publishing" / tmp_path.name
+    names = [p for p in os.listdir(hidden) if not p.endswith(".crc")]  # checksums of the local file system
     intents = [p.split(".intent-")[1] for p in names if ".intent-" in p]
     resolved = [p.split(".resolved-")[1] for p in names if ".resolved-" in p]
     assert len(intents) == 1 and intents == resolved
     again = snap.publish(spark, rows(spark, 6, "new"), target, "d", 6, ledger)
     assert again.outcome == "published"
-    assert sorted(p for p in os.listdir(tmp_path) if not p.endswith(".crc")) == sorted(names)
+    assert sorted(p for p in os.listdir(hidden) if not p.endswith(".crc")) == sorted(names)
+
+
+def titles(spark, path):
+    return {r["decoded_title"].split()[0] for r in spark.read.parquet(path).collect()}
+
+
+def test_other_rows_of_equal_number_replace_those_of_a_stopped_run(spark, tmp_path, monkeypatch):
+    ledger, target = str(tmp_path / "ledger"), str(tmp_path / "snap")
+    snap.publish(spark, rows(spark, 6, "first"), target, "d", 6, ledger)
+    restore = _stop_at(monkeypatch, "cleanup")
+    with pytest.raises(Stop):
+        snap.publish(spark, rows(spark, 6, "second"), target, "d", 6, ledger)
+    restore()
+    assert snap.publish(spark, rows(spark, 6, "third"), target, "d", 6, ledger).outcome == "published"
+    assert titles(spark, target) == {"third"}
+
+
+def test_resumed_run_publishes_other_rows_of_equal_number(spark, tmp_path):
+    ledger, target = str(tmp_path / "ledger"), str(tmp_path / "snap")
+    snap.publish(spark, rows(spark, 6, "first"), target, "d", 6, ledger)
+    snap.publish(spark, rows(spark, 6, "first"), target, "d", 6, ledger, resuming=True)
+    assert lg.read_ledger(spark, ledger).count() == 1
+    snap.publish(spark, rows(spark, 6, "second"), target, "d", 6, ledger, resuming=True)
+    assert titles(spark, target) == {"second"} and lg.read_ledger(spark, ledger).count() == 2
 
 
 def test_ledger_latest_and_shrinks(spark):
