@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labelforge import settings
 from labelforge.functions.text import clean_text, word_count as word_count_expr
 from labelforge.operators import catalog as cat
-from labelforge.operators import counts, profile, quality
+from labelforge.operators import changes, counts, profile, quality
 from labelforge.operators import selection as sel
 from labelforge.operators import features as fe
 from labelforge.operators import sampling as smp
@@ -647,3 +647,29 @@ def answers_before_question(spark: SparkSession, root: str) -> DataFrame:
 def tag_label_rates(spark: SparkSession, root: str) -> DataFrame:
     question_tags, tags = _tables(spark, root, "question_tags", "tags")
     return quality.tag_label_rates(training_rows(spark, root), sel.question_tag_names(question_tags, tags))
+
+
+# --------------------------------------------------------------------------------------------
+# Review
+
+
+def dataset_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the newest dataset version added or removed, for review before training uses it."""
+    return changes.dataset_diff(wh.read_table(spark, root, "dataset_snapshots"), "1.60", "1.61")
+
+
+# Questions, contact requests and approved live questions by UTC year of creation.
+EXAMPLES_BY_YEAR = """
+WITH once AS (SELECT id, max(created_at) AS created_at, max(is_deleted) AS is_deleted FROM questions GROUP BY id),
+requests AS (SELECT DISTINCT question_id FROM deletion_reasons WHERE reason = 'contact-request'),
+approvals AS (SELECT DISTINCT question_id FROM premoderation WHERE resolve_status = 'Approved')
+SELECT year(to_utc_timestamp(created_at, current_timezone())) AS year, count(*) AS questions,
+       count(requests.question_id) AS contact_requests,
+       count(CASE WHEN is_deleted = 0 THEN approvals.question_id END) AS approved
+FROM once LEFT JOIN requests ON requests.question_id = id LEFT JOIN approvals ON approvals.question_id = id
+GROUP BY 1"""
+
+
+def warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
+    """How many training examples each year of questions offers, asked as SQL over the warehouse tables."""
+    return wh.run_sql(spark, root, EXAMPLES_BY_YEAR)

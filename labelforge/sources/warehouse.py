@@ -32,16 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
-
-
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose tables to ``spark.sql`` under their names."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
 
 
+def run_sql(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """Answer any SQL query over the seven warehouse tables, each available under its name."""
+    register_views(spark, {name: read_table(spark, root, name) for name in REQUIRED_COLUMNS})
+    return spark.sql(query)
+
+
 def schema_report(spark: SparkSession, schemas: dict[str, T.StructType],
                   required: dict[str, list[tuple[str, str]]] = REQUIRED_COLUMNS) -> DataFrame:
     """One row per required column: expected type, found type (null when missing) and ok."""

@@ -51,16 +51,16 @@ def test_positive_export_rerun_after_stop(spark, sf001, tmp_path, monkeypatch, s
 
 def test_writers_grow_with_the_data(spark, sf001, tmp_path):
     def files(size: str) -> int:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joined in several tasks, as large tables are
-        try:
-            target = str(tmp_path / size)
-            (row,) = exports.positive_export(spark, sf001, target, f"{target}-ledger", build="1.61").where(
-                "dataset = 'contact-request'").collect()
-            return len(spark.read.parquet(f"{target}/{row['path']}").inputFiles())
-        finally:
-            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size,  # and joined in several tasks, as large tables are:
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        before = {k: spark.conf.get(k) for k in conf}
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        target = str(tmp_path / size)
+        results = exports.positive_export(spark, sf001, target, f"{target}-ledger", build="1.61").collect()
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        return len(spark.read.parquet(f"{target}/{results[0]['path']}").inputFiles())
 
     assert files("64m") == 1 < files("1k")
 
