@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import text_cuts
+from labelforge.llm.tables import hand_back_memory, text_cuts
 
 UNKNOWN = "und"
 _letter = re.compile(r"[^\W\d_]")
@@ -164,6 +164,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             texts = [t or "" for t in batch]
             yield pd.concat([predicted(texts[cut], shared.value) for cut in text_cuts(texts, 2_000_000)] or
                             [predicted([], shared.value)], ignore_index=True)
+        hand_back_memory()
 
     return docs.withColumn(into, predict(F.col(text)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from labelforge.llm.tables import slices
+from labelforge.llm.tables import slices, tidy
 
 WINDOW = 3
 
@@ -37,7 +37,7 @@ def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"),
                                                         F.col(text).alias("text"))
-    return rows.mapInArrow(windows, "doc long, place int, window binary")
+    return rows.mapInArrow(tidy(windows), "doc long, place int, window binary")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelforge.llm.components import connected_components, key_runs, spread_join
-from labelforge.llm.tables import ChunkTable, slices
+from labelforge.llm.tables import ChunkTable, slices, tidy
 from labelforge.session import materialize
 
 SIDE_KEYS = 8  # keys on either side; their pairs make SIDE_KEYS ** 2 tables
@@ -85,7 +85,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                  pa.array([k[SIDE_KEYS:] for k in own], pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "digest", "left", "right"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>")
+    return docs.mapInArrow(tidy(sign), "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>")
 
 
 def clumps(texts: DataFrame) -> DataFrame:
@@ -189,9 +189,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                              names=["a", "b"])
 
     sets = (rows.join(blocks, F.col("doc_id") == F.col("text_id")).select("text_id", "blocks", "text")
-            .mapInArrow(shingled, "text_id long, blocks array<long>, shingles binary")
+            .mapInArrow(tidy(shingled), "text_id long, blocks array<long>, shingles binary")
             .select("text_id", F.explode("blocks").alias("block"), "shingles"))
-    links = sets.repartition("block").sortWithinPartitions("block").mapInArrow(confirmed, "a long, b long")
+    links = sets.repartition("block").sortWithinPartitions("block").mapInArrow(tidy(confirmed), "a long, b long")
     grouped = texts.select("digest", "text_id").join(
         connected_components(links), F.col("text_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "text_id").alias("component"))

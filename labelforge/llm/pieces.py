@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import piece_chunks, piece_table, slices
+from labelforge.llm.tables import piece_chunks, piece_table, slices, tidy
 
 
 def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text",
@@ -44,4 +44,4 @@ def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][:len(columns)])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
+    return rows.mapInArrow(tidy(encode), "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import ChunkTable, text_cuts
+from labelforge.llm.tables import ChunkTable, hand_back_memory, text_cuts
 
 WORDS = 1 << 14  # buckets of hashed words
 BINS = 16  # per statistic
@@ -184,5 +184,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", leng
                 text, feature, value, _ = features(texts[cut], recorded[cut], shared.value.edges, table)
                 odds.append(raw_scores(shared.value, text, feature, value, len(texts[cut]))[0])
             yield pd.Series(1 / (1 + np.exp(-np.concatenate(odds))))
+        del table
+        hand_back_memory()
 
     return docs.withColumn(into, score(F.col(text), _recorded(length)))

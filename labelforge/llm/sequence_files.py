@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import piece_chunks, piece_table, slices
+from labelforge.llm.tables import piece_chunks, piece_table, slices, tidy
 
 SEQUENCES = ("sequence_id long, doc_ids array<long>, doc_starts array<int>, cu_seqlens array<int>, "
              "input_ids binary, position_ids binary")
@@ -122,4 +122,5 @@ def packed_sequences(docs: DataFrame, model: bytes, length: int = 2048, doc_id:
         if pieces:
             yield rows(pieces, first, end)
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pack, SEQUENCES)
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+        tidy(pack), SEQUENCES)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import slices, word_chunks, word_table
+from labelforge.llm.tables import slices, tidy, word_chunks, word_table
 from labelforge.session import materialize
 
 
@@ -92,7 +92,7 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int,
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary, task int, nth long")
+        tidy(cut), "doc_id long, piece int, start long, length long, ids binary, task int, nth long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 0,

@@ -7,6 +7,7 @@ lookups. The table goes when the task ends, which leaves its memory to the next.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -43,6 +44,23 @@ class ChunkTable:
         return self.values
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system, which allocators otherwise keep for the process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only GNU's C library has it
+    if trim:
+        trim(0)
+
+
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task that hands its memory back when it ends: Spark's Python workers live on and wait."""
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        hand_back_memory()
+
+    return run
+
+
 def read_model(folder: str, name: str) -> bytes:
     """A tokenizer file's content, read on the driver and sent to the workers with the task."""
     return Path(folder, name).read_bytes()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import WHITE, ChunkTable, slices
+from labelforge.llm.tables import WHITE, ChunkTable, slices, tidy
 
 # White space and the text after it: byte-level BPE patterns never join text with white space that follows it.
 _groups = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -69,4 +69,4 @@ def token_counts(docs: DataFrame, tokenizer: bytes, doc_id: str = "doc_id", text
                  pa.array([sum(map(of, g)) for g in groups], pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return rows.mapInArrow(tidy(count), "doc_id long, n_bytes long, n_tokens long")
