@@ -8,7 +8,9 @@ the data. Token lookups are broadcast hash joins; sequences are regrouped per ex
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,35 +31,41 @@ def fit_vocabulary(df: DataFrame, text: str = "question_text", max_features: int
     return top.select("token", F.row_number().over(order).cast("int").alias("token_id"), "freq")
 
 
+def truncate(items: Column, maxlen: int, truncating: str) -> Column:
+    """The first ``maxlen`` items (``post``: the end is cut off) or the last ones (``pre``)."""
+    if truncating == "post":
+        return F.slice(items, 1, maxlen)
+    return F.reverse(F.slice(F.reverse(items), 1, maxlen))
+
+
 def pad(ids, maxlen: int = settings.MAXLEN, padding: str = settings.PADDING,
         truncating: str = settings.TRUNCATING):
-    """Fixed-length id array: truncate to ``maxlen`` (keep the first ids for ``post``, the last for
-    ``pre``), then fill with zeros in front (``pre``) or behind (``post``)."""
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    n = F.size(ids)
-    if truncating == "post":
-        kept = F.slice(ids, 1, maxlen)
-    else:
-        kept = F.when(n > maxlen, F.slice(ids, n - maxlen + 1, maxlen)).otherwise(ids)
+    """Fixed-length id array: truncate to ``maxlen``, then fill with zeros in front (``pre``) or behind (``post``)."""
+    kept = truncate(F.col(ids) if isinstance(ids, str) else ids, maxlen, truncating)
     zeros = F.array_repeat(F.lit(0), F.greatest(F.lit(maxlen) - F.size(kept), F.lit(0)))
     return F.concat(zeros, kept) if padding == "pre" else F.concat(kept, zeros)
 
 
+def known_tokens(text: str, vocabulary_tokens: list[str], maxlen: int = settings.MAXLEN,
+                 truncating: str = settings.TRUNCATING, missing: str = settings.MISSING_TEXT) -> Column:
+    """At most ``maxlen`` tokens of a text that the vocabulary holds, in order, found within the row."""
+    return truncate(F.filter(tokens(text, missing), lambda t: t.isin(vocabulary_tokens)), maxlen, truncating)
+
+
 def encode(df: DataFrame, vocabulary: DataFrame, key: str = "id", text: str = "question_text",
            carry=("target",), maxlen: int = settings.MAXLEN, padding: str = settings.PADDING,
-           truncating: str = settings.TRUNCATING, missing: str = settings.MISSING_TEXT) -> DataFrame:
+           truncating: str = settings.TRUNCATING, missing: str = settings.MISSING_TEXT,
+           vocabulary_tokens: list[str] | None = None) -> DataFrame:
     """One row per input row: key, carried columns and ``seq``, the padded ids of its known tokens in order.
 
-    ``key`` must be unique per row. Tokens are looked up with a broadcast join to the (bounded)
-    vocabulary, then regrouped by key; when the input is already partitioned by key, as a
-    deduplicated table is, the regrouping needs no further shuffle.
+    ``key`` must be unique per row. Each text is first cut to its at most ``maxlen`` known tokens, so
+    long texts send no more rows than short ones to the lookup, a broadcast join to the (bounded)
+    vocabulary, and to the regrouping by key.
     """
     carry = [c for c in carry if c in df.columns]
-    exploded = df.select(key, *carry, F.posexplode_outer(tokens(text, missing)).alias("pos", "token"))
+    kept = known_tokens(text, vocabulary_tokens or ordered_tokens(vocabulary), maxlen, truncating, missing)
+    exploded = df.select(key, *carry, F.posexplode_outer(kept).alias("pos", "token"))
     looked_up = exploded.join(F.broadcast(vocabulary.select("token", "token_id")), "token", "left")
-    # Only known tokens travel to the regrouping, plus the first position of each text so that a
-    # text without known tokens still yields its (all-padding) row.
-    looked_up = looked_up.where(F.col("token_id").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     pairs = F.collect_list(F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id")))
     grouped = looked_up.groupBy(key, *carry).agg(F.sort_array(pairs).alias("_pairs"))
     ids = F.transform(F.col("_pairs"), lambda p: p["token_id"])
@@ -95,22 +103,17 @@ def pool(encoded: DataFrame, matrix: DataFrame, key: str = "id", carry=("target"
          dim: int = settings.VECTOR_DIM) -> DataFrame:
     """Mean pretrained vector of each sequence's non-padding positions with a usable vector.
 
-    ``matrix`` is ``embedding_matrix``'s output (bounded by the vocabulary size, so broadcast).
-    Each example collects at most ``maxlen`` vectors, summed element-wise; the grouping reuses the
-    key partitioning the encoded rows already have. Adds ``n_used`` and ``features`` (``dim``
-    doubles; zeros when nothing contributes).
+    ``matrix`` is ``embedding_matrix``'s output (bounded by the vocabulary size, so broadcast); its
+    rows without a vector hold zeros and add nothing. Each example is summed in one buffer of
+    ``dim`` doubles. Adds ``n_used`` and ``features`` (``dim`` doubles; zeros when nothing contributes).
     """
     carry = [c for c in carry if c in encoded.columns]
-    usable = matrix.where(F.col("found") & (F.col("token_id") != 0)).select(
-        "token_id", F.col("vector").cast("array<double>").alias("_v"))
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    exploded = encoded.select(key, *carry, F.explode_outer("seq").alias("token_id"))
-    joined = exploded.join(F.broadcast(usable), "token_id", "left")
-    grouped = joined.groupBy(key, *carry).agg(F.collect_list("_v").alias("_vs"))  # nulls are skipped
-    n_used = F.size("_vs").cast("int")
-    total = F.aggregate("_vs", zeros, lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y))
-    mean = F.when(n_used > 0, F.transform(total, lambda x: x / n_used)).otherwise(zeros)
-    return grouped.select(key, *carry, n_used.alias("n_used"), mean.alias("features"))
+    rows = matrix.select("token_id", "found", array_to_vector(F.col("vector").cast("array<double>")).alias("_v"))
+    positions = encoded.select(key, *carry, F.explode("seq").alias("token_id"))
+    summed = positions.join(F.broadcast(rows), "token_id").groupBy(key, *carry).agg(
+        F.count_if("found").cast("int").alias("n_used"), Summarizer.sum(F.col("_v")).alias("_sum"))
+    mean = F.transform(vector_to_array("_sum"), lambda x: x / F.greatest("n_used", F.lit(1)))
+    return summed.select(key, *carry, "n_used", mean.alias("features"))
 
 
 def token_count_model(vocabulary_tokens: list[str], input_col: str = "tokens",
@@ -122,15 +125,3 @@ def token_count_model(vocabulary_tokens: list[str], input_col: str = "tokens",
 def ordered_tokens(vocabulary: DataFrame) -> list[str]:
     """Vocabulary tokens in id order (at most max_features - 1 strings)."""
     return [r["token"] for r in vocabulary.orderBy("token_id").select("token").collect()]
-
-
-def id_count_model(max_features: int = settings.MAX_FEATURES, input_col: str = "seq_tokens",
-                   output_col: str = "features") -> CountVectorizerModel:
-    """A transformer counting the ids of an encoded sequence; index i counts id i + 1, padding ignored."""
-    return CountVectorizerModel.from_vocabulary([str(i) for i in range(1, max_features)], inputCol=input_col,
-                                                outputCol=output_col)
-
-
-def seq_as_tokens(seq="seq"):
-    """An encoded sequence as strings, for ``id_count_model``."""
-    return F.transform(F.col(seq) if isinstance(seq, str) else seq, lambda i: i.cast("string"))

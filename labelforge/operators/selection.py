@@ -126,7 +126,9 @@ def questions_with_good_answers(questions: DataFrame, answers: DataFrame, rating
     """
     recent = live_recent_questions(questions, cutoff).select(F.col("id").alias("question_id"))
     rated = rated_answers(answers, ratings, minimum)
-    return salted_join(rated, recent, ["question_id"], "inner", rows_per_task).select(
+    # Counted before the join to answers, which can only remove ratings: an upper bound without a second join.
+    per_question = rated_at_least(ratings, minimum).groupBy("question_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return salted_join(rated, recent, ["question_id"], "inner", rows_per_task, key_counts=per_question).select(
         "question_id", "answer_id", "value")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from labelforge.operators import model as mdl
 from labelforge.operators import sampling as smp
 from labelforge.operators.selection import live
 from labelforge.session import materialize
-from labelforge.sources.bundle import Bundle, EncodingSettings, load_bundle, save_bundle
+from labelforge.sources.bundle import VECTOR_FEATURES, Bundle, EncodingSettings, load_bundle, save_bundle
 from labelforge.sources.reports import write_thresholds
 
 
@@ -50,23 +51,38 @@ def prepare(spark: SparkSession, examples: DataFrame, seed: int = settings.SEED,
 
 def featurize(df: DataFrame, encoding: EncodingSettings, vocabulary: DataFrame, matrix: DataFrame | None = None,
               vocabulary_tokens: list[str] | None = None, carry=("target",)) -> DataFrame:
-    """Rows (id, carried columns, features) for the encoding's feature kind."""
+    """Rows (id, carried columns, features) for the encoding's feature kind.
+
+    Counts are made within each row, without a shuffle. Word vectors are regrouped by id, which
+    must then be unique.
+    """
     carry = [c for c in carry if c in df.columns]
+    toks = vocabulary_tokens or fe.ordered_tokens(vocabulary)
+    if encoding.features == "pooled_vectors":
+        return pooled(df, encoding, vocabulary, matrix, toks, carry)
     if encoding.features == "token_counts":
-        toks = vocabulary_tokens if vocabulary_tokens is not None else fe.ordered_tokens(vocabulary)
-        counted = fe.token_count_model(toks, "_tokens", "features").transform(
-            df.select("id", *carry, tokens("question_text", encoding.missing_text).alias("_tokens")))
-        return counted.drop("_tokens")
+        counted = tokens("question_text", encoding.missing_text)
+    elif encoding.features in ("id_counts", "id_counts_and_vectors"):
+        counted = fe.known_tokens("question_text", toks, encoding.maxlen, encoding.truncating, encoding.missing_text)
+    else:
+        raise ValueError(f"unknown feature kind {encoding.features!r}")
+    counts = fe.token_count_model(toks, "_tokens", "features").transform(
+        df.select("id", *carry, counted.alias("_tokens"))).drop("_tokens")
+    if encoding.features != "id_counts_and_vectors":
+        return counts
+    both = counts.withColumnRenamed("features", "_counts").join(
+        pooled(df, encoding, vocabulary, matrix, toks, ()).withColumnRenamed("features", "_vector"), "id")
+    return VectorAssembler(inputCols=["_counts", "_vector"], outputCol="features").transform(both).drop(
+        "_counts", "_vector")
+
+
+def pooled(df: DataFrame, encoding: EncodingSettings, vocabulary: DataFrame, matrix: DataFrame,
+           vocabulary_tokens: list[str], carry) -> DataFrame:
+    """Rows (id, carried columns, features) with the mean word vector of each encoded text."""
     encoded = fe.encode(df, vocabulary, "id", "question_text", carry, encoding.maxlen, encoding.padding,
-                        encoding.truncating, encoding.missing_text)
-    if encoding.features == "id_counts":
-        counted = fe.id_count_model(encoding.max_features, "_ids", "features").transform(
-            encoded.withColumn("_ids", fe.seq_as_tokens("seq")))
-        return counted.select("id", *carry, "features")
-    if encoding.features == "pooled_vectors":
-        pooled = fe.pool(encoded, matrix, "id", carry, encoding.vector_dim)
-        return pooled.select("id", *carry, array_to_vector("features").alias("features"))
-    raise ValueError(f"unknown feature kind {encoding.features!r}")
+                        encoding.truncating, encoding.missing_text, vocabulary_tokens)
+    return fe.pool(encoded, matrix, "id", carry, encoding.vector_dim).select(
+        "id", *carry, array_to_vector("features").alias("features"))
 
 
 def effort_schedule(round_number: int, base: int = 5) -> int:
@@ -102,16 +118,17 @@ def train(spark: SparkSession, examples: DataFrame, encoding: EncodingSettings,
     """Split, fit the vocabulary, featurize, upsample the training positives, fit and score the test split."""
     splits = prepare(spark, examples, seed, encoding.max_features)
     matrix = None
-    if encoding.features == "pooled_vectors":
+    if encoding.features in VECTOR_FEATURES:
         matrix = materialize(fe.embedding_matrix(spark, splits.vocabulary, vectors, encoding.vector_dim), "matrix")
-    toks = fe.ordered_tokens(splits.vocabulary) if encoding.features == "token_counts" else None
-    train_rows = featurize(splits.train, encoding, splits.vocabulary, matrix, toks)
+    toks = fe.ordered_tokens(splits.vocabulary)
+    # Upsampling reads its rows for counts, ranks and draws, so their features are written first.
+    train_rows = materialize(featurize(splits.train, encoding, splits.vocabulary, matrix, toks), "train-features")
     balanced = materialize(smp.upsample_positives(spark, train_rows, "id", "target", seed), "balanced")
     # Validation rows are scored after every early-stopping round, so their features are written once.
     validation = materialize(featurize(splits.validation, encoding, splits.vocabulary, matrix, toks), "validation")
     test = featurize(splits.test, encoding, splits.vocabulary, matrix, toks)
-    input_dim = {"token_counts": len(toks or []), "id_counts": encoding.max_features - 1,
-                 "pooled_vectors": encoding.vector_dim}[encoding.features]
+    input_dim = ((encoding.features != "pooled_vectors") * len(toks)
+                 + (encoding.features in VECTOR_FEATURES) * encoding.vector_dim)
     model, rounds = fit_model(balanced, validation, encoding, input_dim, max_rounds, hidden, seed)
     scores = mdl.score(model, test)
     return TrainingResult(scores, Bundle(model, splits.vocabulary, encoding, matrix), rounds, splits)
@@ -124,20 +141,21 @@ def score_with_bundle(bundle: Bundle, texts: DataFrame, keep=("target",)) -> Dat
 
 
 def texts(questions: DataFrame) -> DataFrame:
-    """One row per distinct question id: id and its text (cleaned title, a space, cleaned body)."""
-    rows = questions.select("id", "title", "body").dropDuplicates(["id"])
-    return rows.select("id", F.concat(clean_text("title"), F.lit(" "), clean_text("body")).alias("question_text"))
-
-
-def question_texts(questions: DataFrame) -> DataFrame:
-    """Texts of the distinct live questions."""
-    return texts(live(questions))
+    """Question ids and texts: cleaned title, a space, cleaned body."""
+    return questions.select("id", F.concat(clean_text("title"), F.lit(" "), clean_text("body")).alias("question_text"))
 
 
 def batch_score(spark: SparkSession, questions: DataFrame, bundle_path: str) -> DataFrame:
-    """Score every distinct live question with a saved bundle."""
+    """Score every distinct live question with a saved bundle.
+
+    Copies of a question are removed after scoring, as small rows (of copies that differ, the lowest
+    score stays). Only bundles with word vectors need unique ids, and thus whole texts, shuffled first.
+    """
     bundle = load_bundle(spark, bundle_path)
-    return score_with_bundle(bundle, question_texts(questions), keep=()).select("id", "score")
+    rows = texts(live(questions))
+    if bundle.settings.features in VECTOR_FEATURES:
+        rows = rows.dropDuplicates(["id"])
+    return score_with_bundle(bundle, rows, keep=()).groupBy("id").agg(F.min("score").alias("score"))
 
 
 def write_evaluation(spark: SparkSession, scores: DataFrame, out: str,

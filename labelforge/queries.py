@@ -25,7 +25,7 @@ from labelforge.sources import ledger as lg
 from labelforge.sources import snapshots as snap
 from labelforge.sources import training_csv as csv
 from labelforge.sources import warehouse as wh
-from labelforge.sources.bundle import EncodingSettings, load_bundle, save_bundle
+from labelforge.sources.bundle import VECTOR_FEATURES, EncodingSettings, load_bundle, save_bundle
 from labelforge.streaming import jobs as st
 from labelforge.streaming import sources as stream_source
 
@@ -499,7 +499,7 @@ def reason_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, root: str, features: str, model: str):
-    vectors = wh.read_table(spark, root, "word_vectors") if features == "pooled_vectors" else None
+    vectors = wh.read_table(spark, root, "word_vectors") if features in VECTOR_FEATURES else None
     return tr.train(spark, training_rows(spark, root), EncodingSettings(features=features, model=model), vectors)
 
 
@@ -512,8 +512,8 @@ def train_token_count_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_nonlinear_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """A one-hidden-layer perceptron on the id counts of the encoded (50-id) sequences."""
-    return _train(spark, root, "id_counts", "mlp").scores
+    """A one-hidden-layer perceptron on the encoded (50-id) sequences: their id counts and mean word vectors."""
+    return _train(spark, root, "id_counts_and_vectors", "mlp").scores
 
 
 def early_stopping_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -580,7 +580,7 @@ def size_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Writes the negative dataset twice to one snapshot path (the second replaces the first), reads it back."""
-    rows = negative_dataset(spark, root)
+    rows = materialize(negative_dataset(spark, root), "negatives")
     path = snap.snapshot_path(work_dir(spark, "snapshots"), settings.NEGATIVE_PREFIX, settings.NEGATIVE_NAME,
                               settings.BUILD)
     snap.write_snapshot(rows, path)

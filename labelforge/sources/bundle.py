@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from labelforge import settings
 
 MODEL_CLASSES = {"logistic": LogisticRegressionModel, "mlp": MultilayerPerceptronClassificationModel}
+VECTOR_FEATURES = ("pooled_vectors", "id_counts_and_vectors")  # kinds that need the embedding matrix
 
 
 @dataclass(frozen=True)
 class EncodingSettings:
-    features: str  # "id_counts" (counts of the encoded ids), "token_counts" or "pooled_vectors"
+    features: str  # "id_counts" (counts of the encoded ids), "token_counts" or one of VECTOR_FEATURES
     model: str  # a key of MODEL_CLASSES
     maxlen: int = settings.MAXLEN
     padding: str = settings.PADDING
@@ -73,5 +74,5 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         raise IncompleteBundle(f"bundle at {path} names an unknown model kind {encoding.model!r}")
     model = MODEL_CLASSES[encoding.model].load(f"{path}/model")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
-    matrix = spark.read.parquet(f"{path}/matrix") if encoding.features == "pooled_vectors" else None
+    matrix = spark.read.parquet(f"{path}/matrix") if encoding.features in VECTOR_FEATURES else None
     return Bundle(model, vocabulary, encoding, matrix)

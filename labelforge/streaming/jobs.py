@@ -23,7 +23,8 @@ from labelforge.functions.text import label
 from labelforge.operators import selection as sel
 from labelforge.plans import datasets as ds
 from labelforge.plans import training as tr
-from labelforge.sources.bundle import load_bundle
+from labelforge.session import materialize
+from labelforge.sources.bundle import VECTOR_FEATURES, load_bundle
 from labelforge.streaming.keyed import append_stream, merge_new_keys, read_merged
 
 DATASET_SCHEMA = "question_id bigint, label string, decoded_title string, decoded_body string"
@@ -45,7 +46,8 @@ def answered_negatives_stream(ratings_stream: DataFrame, questions: DataFrame, a
     live_answers = sel.live(answers).select(F.col("id").alias("answer_id"))
     good = (sel.rated_at_least(ratings_stream, minimum).select("answer_id", "question_id")
             .join(live_answers, "answer_id").select("question_id"))
-    tagged = sel.tagged_question_ids(question_tags, tags, stop_ids)
+    # Every micro-batch looks up tagged questions, so their ids are computed once per run.
+    tagged = materialize(sel.tagged_question_ids(question_tags, tags, stop_ids), "tagged-questions")
     recent = sel.created_since(sel.live(questions), cutoff).select("id", "title", "body")
 
     def to_rows(batch: DataFrame) -> DataFrame:
@@ -64,14 +66,20 @@ def answered_negatives_stream(ratings_stream: DataFrame, questions: DataFrame, a
 
 def score_stream(spark: SparkSession, questions_stream: DataFrame, bundle_path: str, out: str, checkpoint: str,
                  available_now: bool = True):
-    """Score each live question once, the first time it arrives, with a saved bundle."""
+    """Score each live question once, the first time it arrives, with a saved bundle.
+
+    Texts are scored as they arrive and only (id, score) rows are compared with earlier ones. Bundles
+    with word vectors regroup rows, so they score each micro-batch's new questions instead.
+    """
     bundle = load_bundle(spark, bundle_path)
-    live_rows = sel.live(questions_stream).select("id", "title", "body")
+    texts = tr.texts(sel.live(questions_stream))
 
-    def to_scores(batch: DataFrame) -> DataFrame:
-        return tr.score_with_bundle(bundle, tr.texts(batch), keep=()).select("id", "score")
+    def to_scores(rows: DataFrame) -> DataFrame:
+        return tr.score_with_bundle(bundle, rows, keep=())
 
-    return merge_new_keys(live_rows, "id", to_scores, out, checkpoint, available_now)
+    if bundle.settings.features in VECTOR_FEATURES:
+        return merge_new_keys(texts, "id", to_scores, out, checkpoint, available_now)
+    return merge_new_keys(to_scores(texts), "id", lambda batch: batch, out, checkpoint, available_now)
 
 
 def read_dataset(spark: SparkSession, out: str) -> DataFrame:

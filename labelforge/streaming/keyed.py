@@ -39,8 +39,11 @@ def merge_new_keys(stream: DataFrame, key: str, transform: Callable[[DataFrame],
     first_seen = stream.dropDuplicates([key])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # ``transform`` may read the batch several times; without the cache each read would run the stream's plan.
+        batch.persist()
         # Only this batch's own folder is replaced: a replay of the batch rewrites its earlier attempt.
         transform(batch).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
 
     writer = first_seen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

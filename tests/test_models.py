@@ -39,7 +39,8 @@ def vectors(spark):
 
 
 @pytest.mark.parametrize("features,model", [("token_counts", "logistic"), ("id_counts", "logistic"),
-                                            ("id_counts", "mlp"), ("pooled_vectors", "logistic")])
+                                            ("id_counts", "mlp"), ("pooled_vectors", "logistic"),
+                                            ("id_counts_and_vectors", "mlp")])
 def test_learns_planted_signal(spark, examples, vectors, features, model):
     encoding = EncodingSettings(features=features, model=model, vector_dim=8, max_features=100)
     result = tr.train(spark, examples, encoding, vectors, max_rounds=6)
@@ -80,3 +81,17 @@ def test_train_and_evaluate_writes_outputs_and_bundle(spark, examples, tmp_path)
                                       "id long, question_text string")
     pair = [r["score"] for r in tr.score_with_bundle(bundle, same_text, keep=()).collect()]
     assert pair[0] == pair[1]
+
+
+def test_batch_score_moves_scores_instead_of_texts(spark, examples, tmp_path):
+    out = str(tmp_path / "run")
+    tr.train_and_evaluate(spark, examples, out,
+                          encoding=EncodingSettings(features="id_counts", model="logistic", max_features=100))
+    questions = spark.createDataFrame(
+        [(1, "w1", "kontaktmarker", 0), (1, "w1", "kontaktmarker", 0), (2, None, None, 0), (3, "w1", "w2", 1)],
+        "id long, title string, body string, is_deleted int")
+    scored = tr.batch_score(spark, questions, f"{out}/bundle")
+    scores = {r["id"]: r["score"] for r in scored.collect()}
+    assert scored.count() == 2 and scores.keys() == {1, 2} and scores[1] > scores[2]
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "question_text" not in plan.split("Exchange")[0]
