@@ -123,7 +123,7 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Phrases that each text needs in each language, all blocks of all texts parsed side by side."""
-    classes = np.zeros(0x110000 if any(ord(c) > 0xFFFF for c in model.alphabet) else 0x10000, dtype=np.int32)
+    classes = np.zeros(0x110000 if any(ord(c) > 0xFFFF for c in model.alphabet) else 0x10000, dtype=np.min_scalar_type(len(model.alphabet)))
     for i, c in enumerate(model.alphabet):
         for form in {c, c.upper()}:
             if len(form) == 1:
@@ -162,7 +162,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch]
-            yield pd.concat([predicted(texts[cut], shared.value) for cut in text_cuts(texts, 2_000_000)] or
+            yield pd.concat([predicted(texts[cut], shared.value) for cut in text_cuts(texts, 500_000)] or
                             [predicted([], shared.value)], ignore_index=True)
         hand_back_memory()
 

@@ -180,7 +180,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", leng
         for batch, lengths in batches:
             texts, recorded = [t or "" for t in batch], lengths.to_numpy()
             odds = [np.zeros(0)]
-            for cut in text_cuts(texts, 2_000_000):
+            for cut in text_cuts(texts, 500_000):
                 text, feature, value, _ = features(texts[cut], recorded[cut], shared.value.edges, table)
                 odds.append(raw_scores(shared.value, text, feature, value, len(texts[cut]))[0])
             yield pd.Series(1 / (1 + np.exp(-np.concatenate(odds))))
