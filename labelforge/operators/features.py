@@ -49,7 +49,10 @@ def pad(ids, maxlen: int = settings.MAXLEN, padding: str = settings.PADDING,
 def known_tokens(text: str, vocabulary_tokens: list[str], maxlen: int = settings.MAXLEN,
                  truncating: str = settings.TRUNCATING, missing: str = settings.MISSING_TEXT) -> Column:
     """At most ``maxlen`` tokens of a text that the vocabulary holds, in order, found within the row."""
-    return truncate(F.filter(tokens(text, missing), lambda t: t.isin(vocabulary_tokens)), maxlen, truncating)
+    # Written as SQL, since thousands of literals take long to build one by one.
+    listed = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in vocabulary_tokens)
+    known = F.expr(f"t -> t IN ({listed or 'NULL'})")
+    return truncate(F.call_function("filter", tokens(text, missing), known), maxlen, truncating)
 
 
 def encode(df: DataFrame, vocabulary: DataFrame, key: str = "id", text: str = "question_text",
