@@ -1,12 +1,13 @@
-"""Removal of passages that repeat across a corpus, found by windows of three lines.
+"""Removal of passages that repeat across a corpus, found by windows of three sentences.
 
-Every run of three consecutive lines is hashed, and the first place of each window in the corpus
-stays. Later places are removed by merging the lines that their windows cover. Only hashes and
-positions are compared globally.
+Lines are cut into sentences, since a line can be a whole paragraph. Every run of three consecutive
+sentences is hashed, and the first place of each window in the corpus stays. Later places are removed
+by merging the sentences that their windows cover. Only hashes and positions are compared globally.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,19 +20,27 @@ from pyspark.sql.types import StringType
 from labelforge.llm.tables import slices, tidy
 
 WINDOW = 3
+# A full stop after a single letter or digit is an initial or a number; wide stops need no space after them.
+_sentence_end = re.compile(r"""[.!?…。！？](?:(?<=[。！？])(?![。！？])[”’»」』）]*\s*|(?<!\b\w\.)["'”’»)\]]*\s+)""")
+
+
+def sentences(line: str) -> list[str]:
+    """Cut a line after each sentence; the parts joined are the line. A line without a stop is one sentence."""
+    ends = [0, *(m.end() for m in _sentence_end.finditer(line)), len(line)]
+    return [line[a:b] for a, b in zip(ends, ends[1:]) if a < b]
 
 
 def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per window of three filled lines: document, first line's place among them, 128-bit hash."""
+    """One row per window of three sentences: document, the first one's place in it, 128-bit hash."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
             docs, places, hashes = [], [], []
             for doc, body in zip(rows.column("doc").to_pylist(), texts):
-                lines = [x for x in map(str.strip, body.split("\n")) if x]
-                for i in range(len(lines) - WINDOW + 1):
+                parts = [x for line in body.split("\n") for x in map(str.strip, sentences(line)) if x]
+                for i in range(len(parts) - WINDOW + 1):
                     docs.append(doc)
                     places.append(i)
-                    hashes.append(xxhash.xxh3_128_digest("\n".join(lines[i:i + WINDOW])))
+                    hashes.append(xxhash.xxh3_128_digest("\n".join(parts[i:i + WINDOW])))
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()),
                                               pa.array(hashes, pa.binary())], names=["doc", "place", "window"])
 
@@ -41,7 +50,7 @@ def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Per document, the places (among its filled lines) that later occurrences of a window cover."""
+    """Per document, the places (among its sentences) that later occurrences of a window cover."""
     windows = line_windows(docs, doc_id, text)
     at = F.struct("doc", "place")
     first = (windows.groupBy("window").agg(F.min(at).alias("first"), F.max(at).alias("last"))
@@ -53,13 +62,21 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """Texts without the filled lines at the given places; null where no places are given."""
+    """Texts without the sentences at the given places; null where no places are given."""
     def kept(body: str, gone: set[int]) -> Iterator[str]:
         place = -1
         for line in body.split("\n"):
-            place += bool(line.strip())
-            if not line.strip() or place not in gone:
+            left, cut = [], False
+            for part in sentences(line):
+                place += bool(part.strip())
+                if part.strip() and place in gone:
+                    cut = True
+                else:
+                    left.append(part)
+            if not cut:
                 yield line
+            elif rest := "".join(left).rstrip():
+                yield rest
 
     return pd.Series([None if gone is None else "\n".join(kept(body, set(gone))) for body, gone in zip(text, lines)],
                      dtype=object)
@@ -67,13 +84,15 @@ def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         removed: str = "removed_lines") -> DataFrame:
-    """Remove every passage of three or more lines that already stands earlier in the corpus.
+    """Remove every passage of three or more sentences that already stands earlier in the corpus.
 
     Documents are ordered by ``doc_id``. Returns all rows and columns of ``docs`` with ``text``
-    rewritten and the number of removed lines in ``removed`` (a column of that name is replaced).
-    Lines are compared without surrounding white space; blank lines belong to no window and stay.
-    Texts with fewer than three filled lines, null texts and rows without an id stay as they are, and
-    rows that repeat an id count as one document. Each removed line still stands at an earlier place.
+    rewritten and the number of removed sentences in ``removed`` (a column of that name is replaced).
+    A line end also ends a sentence, so lines without stops count as one each. Sentences are compared
+    without surrounding white space; blank lines belong to no window and stay, and a line that loses
+    all its sentences goes. Texts with fewer than three sentences, null texts and rows without an id
+    stay as they are, and rows that repeat an id count as one document. Each removed sentence still
+    stands at an earlier place. Of a passage that begins or ends within a sentence, that part stays.
     A text can become empty.
     """
     found = repeated_lines(docs, doc_id, text)

@@ -30,7 +30,7 @@ def tokenizer(name: str) -> bytes:
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without passages of three or more lines that stand earlier in the corpus."""
+    """Documents without passages of three or more sentences that stand earlier in the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_windows.drop_repeated_lines(docs)
 

@@ -34,6 +34,16 @@ def test_later_passages_go_and_the_first_stays(spark):
     assert found[1]["place"] == "s" and found[1]["lines"] == "en"
 
 
+def test_passages_within_lines_go(spark):
+    passage = "One was here. Two, by J. R. Roe, came later! Did three?"
+    texts = [f"Own start. {passage} Own end.", f"Other start. {passage} Other end.\nLast line", f"{passage}\nThird",
+             "一つ目。二つ目！三つ目？四", "零。一つ目。二つ目！三つ目？", "By J. R. R. Roe", "For J. R. R. Poe"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_windows.drop_repeated_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("Other start. Other end.\nLast line", 3), 2: ("Third", 3), 3: (texts[3], 0),
+                     4: ("零。", 3), 5: (texts[5], 0), 6: (texts[6], 0)}
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     rnd = random.Random(8)
     texts = dict(enumerate(odd_texts))
