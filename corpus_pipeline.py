@@ -35,8 +35,8 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
+    """Keep one document of each group that shares 80 % or more of its shingles."""
+    kept = near_text.near_duplicates(docs, least_percent=80).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -1,13 +1,14 @@
 """Near-duplicate texts by MinHash with tensored banding.
 
 Two small collections of hash keys are made per text, and every pair of a left and a right key is
-one table's key: 64 tables cost 16 short keys instead of 64. Texts that share a table key fall into
+one table's key: 64 tables cost 16 short keys instead of 64. Lower limits take more keys. Texts that share a table key fall into
 one clump, and within clumps every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,16 @@ from labelforge.llm.components import connected_components, key_runs, spread_joi
 from labelforge.llm.tables import ChunkTable, slices, tidy
 from labelforge.session import materialize
 
-SIDE_KEYS = 8  # keys on either side; their pairs make SIDE_KEYS ** 2 tables
 KEY_HASHES = 3  # min-hashes in each key
+SIDE_MISS = 0.0005  # how often two texts just at the limit may share no key on one side
 BLOCK = 256  # texts compared with as many others at once
 
-_odd = np.random.default_rng(5).integers(0, 2**63, 2 * SIDE_KEYS * KEY_HASHES + 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def _odd_numbers(count: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_odd = _odd_numbers(112)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -59,30 +65,36 @@ def shingle_sets(texts: list[str], width: int, table: ChunkTable) -> list[np.nda
     return sets
 
 
-def side_keys(sets: list[np.ndarray]) -> np.ndarray:
+def keys_a_side(least_percent: int) -> int:
+    """Keys needed on either side; their pairs make the square of that many tables."""
+    return ceil(log(SIDE_MISS) / log(1 - min(least_percent / 100, 0.99) ** KEY_HASHES))
+
+
+def side_keys(sets: list[np.ndarray], a_side: int) -> np.ndarray:
     """Left and right keys of non-empty sets, each from a few min-hashes of its own."""
+    odd = _odd_numbers(2 * a_side * KEY_HASHES)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     joined = np.concatenate(sets)
-    keys = np.zeros((len(sets), 2 * SIDE_KEYS), np.uint64)
-    for i in range(2 * SIDE_KEYS * KEY_HASHES):
-        keys[:, i // KEY_HASHES] = _mixed(keys[:, i // KEY_HASHES] + np.minimum.reduceat(joined * _odd[i], starts))
+    keys = np.zeros((len(sets), 2 * a_side), np.uint64)
+    for i in range(len(odd)):
+        keys[:, i // KEY_HASHES] = _mixed(keys[:, i // KEY_HASHES] + np.minimum.reduceat(joined * odd[i], starts))
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(docs: DataFrame, width: int, a_side: int) -> DataFrame:
     """Each document's set size, the digest of its set, and its left and right keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_hashes()
         for rows, texts in slices(batches, "text", 2_000_000):
             sets = shingle_sets(texts, width, table)
             filled = [s for s in sets if len(s)]
-            keys = iter(side_keys(filled) if filled else ())
+            keys = iter(side_keys(filled, a_side) if filled else ())
             own = [next(keys) if len(s) else np.zeros(0, np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([k[:SIDE_KEYS] for k in own], pa.list_(pa.int64())),
-                 pa.array([k[SIDE_KEYS:] for k in own], pa.list_(pa.int64()))],
+                 pa.array([k[:a_side] for k in own], pa.list_(pa.int64())),
+                 pa.array([k[a_side:] for k in own], pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "digest", "left", "right"])
 
     return docs.mapInArrow(tidy(sign), "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>")
@@ -164,7 +176,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     key with a probability of 0.999, closer pairs with more.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = materialize(signatures(rows, width), "signatures")
+    signed = materialize(signatures(rows, width, keys_a_side(least_percent)), "signatures")
     texts = materialize(signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.first("n_shingles").alias("n_shingles"), F.first("left").alias("left"),
         F.first("right").alias("right")), "texts")

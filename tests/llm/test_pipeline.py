@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from labelforge.llm import near_text
+from tests.llm.conftest import DOCS
 
 
 def test_stages_keep_columns_and_only_drop_documents(spark, sf0001):
@@ -16,5 +18,18 @@ def test_stages_keep_columns_and_only_drop_documents(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == left
 
 
+def test_copies_that_share_four_fifths_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    texts = {1: words, 2: words[:-18], 3: words[:-22]}  # 82 and 78 of them
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 1) for i, t in texts.items() if i != 3], DOCS)
+    assert [r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [1]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 1) for i, t in texts.items() if i != 2], DOCS)
+    assert corpus_pipeline.one_of_each(spark, docs, "").count() == 2
+
+
+def test_lower_limits_take_more_keys():
+    assert [near_text.keys_a_side(p) for p in (85, 80)] == [8, 11]
+
+
 def test_run_leaves_one_document_of_each_group(spark, odd):
     assert corpus_pipeline.run(spark, odd).select("doc_id").distinct().count() > 0
