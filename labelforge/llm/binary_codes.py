@@ -23,7 +23,8 @@ from labelforge.llm.components import connected_components, key_runs, spread_joi
 from labelforge.llm.vectors import matrix, usable_vectors
 from labelforge.session import materialize
 
-ROTATIONS = 8  # the first gives the codes, all give bits for tables
+ROTATIONS = 8  # at least; the first gives the codes, all give bits for tables
+BITS = 2048  # at least, since tables that share many bits miss the same pairs
 SURENESS = 4.0  # standard errors that an estimate may be off
 PART = 1024  # members of a ball compared with as many others at once
 
@@ -32,7 +33,8 @@ PART = 1024  # members of a ball compared with as many others at once
 def rotations(size: int) -> np.ndarray:
     """Random orthogonal matrices, side by side."""
     rng = np.random.default_rng(9)
-    return np.concatenate([np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(ROTATIONS)], axis=1)
+    return np.concatenate([np.linalg.qr(rng.normal(size=(size, size)))[0]
+                           for _ in range(max(ROTATIONS, ceil(BITS / size)))], axis=1)
 
 
 def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,22 +98,31 @@ def balls(units: DataFrame, width: int, reach: float) -> DataFrame:
                                     .otherwise(0.0).alias("angle"), "unit"), "balls")
 
 
-def near_balls(centres: DataFrame, tables: int, width: int, limit: float) -> DataFrame:
-    """Pairs of balls that share a table key and whose estimated angle leaves room for a link: (a, b)."""
+def near_balls(members: DataFrame, centres: DataFrame, tables: int, width: int, limit: float) -> DataFrame:
+    """Pairs of balls that share a table key and whose estimated angle leaves room for a link: (a, b).
+
+    A ball has the keys of all its members: two members can be close while their centres are not.
+    """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = batch.slice(start, 1000)
+                keys = bit_keys(encode(matrix(rows.column("unit")))[0], tables, width, 2)
+                found = pa.table({"ball": rows.column("ball").take(pa.array(np.repeat(np.arange(len(keys)), tables))),
+                                  "key": keys.ravel()})
+                yield from found.group_by(["ball", "key"]).aggregate([]).to_batches()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
                 bits, own, factor = encode(matrix(rows.column("unit")))
-                keys = bit_keys(bits, tables, width, 2)
-                at = np.repeat(np.arange(len(keys)), tables)
                 size = own.shape[1]
                 code = pa.array([x.tobytes() for x in np.packbits(bits[:, :size], axis=1)], pa.binary())
                 turned = pa.array([x.tobytes() for x in own.astype(np.float16)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), *(x.take(pa.array(at)) for x in (
-                        rows.column("ball"), rows.column("radius"), code, turned, pa.array(factor)))],
-                    names=["key", "ball", "radius", "code", "turned", "factor"])
+                    [rows.column("ball"), rows.column("radius"), code, turned, pa.array(factor)],
+                    names=["ball", "radius", "code", "turned", "factor"])
 
     def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "key"):
@@ -128,7 +139,9 @@ def near_balls(centres: DataFrame, tables: int, width: int, limit: float) -> Dat
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
                                                          names=["a", "b"])
 
-    rows = centres.mapInArrow(keyed, "key long, ball long, radius double, code binary, turned binary, factor double")
+    codes = centres.mapInArrow(coded, "ball long, radius double, code binary, turned binary, factor double")
+    keys = members.select("ball", "unit").mapInArrow(keyed, "ball long, key long").distinct()
+    rows = spread_join(keys, codes, ["ball"], F.col("key"))
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(estimated, "a long, b long").distinct()
 
 
@@ -199,7 +212,7 @@ def near_duplicate_vectors(rows: DataFrame, limit: float = 0.9, vec_id: str = "v
     cosine = F.aggregate(F.zip_with("a_unit", "b_unit", lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
     spread = F.col("a_radius") + F.col("b_radius")
     apart = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosine)))
-    pairs = materialize(near_balls(centres, tables, width, limit).join(side("a"), "a").join(side("b"), "b").select(
+    pairs = materialize(near_balls(members, centres, tables, width, limit).join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", "a_size", "b_size", F.when(spread == 0, cosine >= limit).when(apart + spread <= angle - 1e-6, True)
         .when(apart - spread > angle + 1e-6, False).alias("linked")), "pairs")
     whole, partly = pairs.where("linked"), pairs.where(F.col("linked").isNull())

@@ -117,6 +117,24 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in rows if i >= 900)
 
 
+def test_links_between_the_edges_of_neighbouring_groups_are_found(spark):
+    rng = np.random.default_rng(12)
+    size, groups_, bits = 64, 300, 17  # 1200 vectors try centres that agree in 17 bits
+
+    def place(x):
+        return binary_codes.bit_keys(binary_codes.encode(x[None])[0], 1, bits, 1)[0, 0]
+
+    rows, pairs = [], 0
+    while pairs < groups_:  # centre, member, member, centre along an arc: only the members are near each other
+        a, b = np.linalg.qr(rng.normal(size=(size, 2)))[0].T
+        arc = [np.cos(t) * a + np.sin(t) * b for t in np.radians([0, 12, 37, 49])]
+        if place(arc[0]) == place(arc[1]) and place(arc[2]) == place(arc[3]):
+            rows += [(4 * pairs + i, arc[j].tolist()) for i, j in enumerate((0, 3, 1, 2))]
+            pairs += 1
+    found = binary_codes.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("vec_id % 4 = 3 and component_id = vec_id - 3").count() >= 0.97 * groups_
+
+
 def test_search_finds_nearly_all_of_the_nearest(spark):
     rng = np.random.default_rng(2)
     rows = {i: (rng.normal(size=16) * rng.uniform(0.5, 2)).tolist() for i in range(600)} | {600: None, 620: [0.0] * 16}
