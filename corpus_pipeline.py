@@ -35,9 +35,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % or more of its shingles."""
-    kept = near_text.near_duplicates(docs, least_percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group that shares 80 % or more of its shingles.
+
+    Rows that repeat an id and text are reduced to one; rows of one id with different texts stay or go
+    together. Rows without an id take part under a number made from their text, larger than usual ids,
+    so that a copy with an id is kept rather than one without.
+    """
+    content = F.xxhash64("text")
+    stand_in = content.bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumns({"_key": F.coalesce(F.col("doc_id").cast("long"), stand_in), "_content": content})
+    kept = near_text.near_duplicates(keyed, "_key", least_percent=80).where("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "_content"]).select(*docs.columns)
 
 
 def full_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

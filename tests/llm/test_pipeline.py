@@ -27,6 +27,15 @@ def test_copies_that_share_four_fifths_go(spark):
     assert corpus_pipeline.one_of_each(spark, docs, "").count() == 2
 
 
+def test_rows_without_an_id_stay_and_repeated_rows_become_one(spark):
+    rows = [(None, "first text without id"), (None, "second text, also without"), (None, "a text loaded often"),
+            *[(7, "a text loaded often")] * 5, (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], DOCS)
+    found = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in found) == [
+        (0, "first text without id"), (0, "second text, also without"), (7, "a text loaded often"), (8, "")]
+
+
 def test_lower_limits_take_more_keys():
     assert [near_text.keys_a_side(p) for p in (85, 80)] == [8, 11]
 
