@@ -16,7 +16,7 @@ from labelforge.sources.warehouse import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the labelled documents teach; texts without letters go."""
+    """Drop texts without letters. A text in a language that no label teaches counts as the nearest one and stays."""
     found = language.predict_language(docs, language.fit_languages(docs))
     return found.where(F.col("language.lang_pred") != language.UNKNOWN).select(*docs.columns)
 
