@@ -1,18 +1,18 @@
 """Corpus and embedding jobs over a folder of tables, one ``(spark, root)`` function per job.
 
-``root`` holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``. Tokenizer files
-are read from the folder in the environment variable ``TOKENIZER_DIR``.
+``root`` holds one Parquet table each of ``documents``, ``labels``, ``embeddings``, ``conversations`` and
+``pages``. Tokenizer files are read from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelforge.llm import binary_codes, hash_forest, language, line_windows, near_text, pieces, quality
-from labelforge.llm import sequence_files, slack_packing
+from labelforge.llm import binary_codes, bisectors, hash_forest, language, line_windows, link_trust, near_text
+from labelforge.llm import pieces, prefix_trie, quality, sequence_files, slack_packing
 from labelforge.llm import token_counts as counts
 from labelforge.llm.tables import read_model
 from labelforge.sources.warehouse import read_table
@@ -93,3 +93,44 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     score = F.col("quality_score")
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"),
                                                      (score >= QUALITY_LIMIT).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors in 16 clusters, after three rounds."""
+    return bisectors.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def branched(turns: DataFrame, family: int = 5, most: int = 8) -> DataFrame:
+    """Let conversations branch off the first of their family, ``family`` neighbouring ids.
+
+    Each takes over up to ``most`` of that one's first turns, in place of as many of its own; how many follows from
+    the id. Takes and returns encoded turns. A conversation left without turns keeps one row without hashes.
+    """
+    def taken(c: Column) -> Column:
+        return F.crc32(c.cast("string")) % (most + 1)
+
+    conv = F.col("conv_id")
+    everyone = turns.withColumn("first", conv - conv % family).withColumn(
+        "members", F.collect_set("conv_id").over(Window.partitionBy("first")))  # at most ``family`` ids
+    order = Window.partitionBy("first", "conv_id").orderBy(F.col("turn").asc_nulls_first(), "a", "b")
+    ranked = everyone.withColumn("turn", F.row_number().over(order).cast("long"))
+    kept = (conv == F.col("first")) | (F.col("turn") > taken(conv))
+    own = F.when(kept, F.struct("conv_id", "turn", "a", "b", "size")).when(F.col("turn") == 1, F.struct(
+        "conv_id", "turn", *(F.lit(None).cast("long").alias(c) for c in ("a", "b", "size"))))
+    takers = F.filter("members", lambda c: (conv == F.col("first")) & (c != conv) & (F.col("turn") <= taken(c)))
+    copies = F.transform(takers, lambda c: F.struct(c.alias("conv_id"), "turn", "a", "b", "size"))
+    return ranked.select(F.inline(F.array_compact(F.concat(F.array(own), copies))))
+
+
+def conversation_openings(spark: SparkSession, root: str) -> DataFrame:
+    """Every opening that conversations share, once they branch off each other."""
+    return prefix_trie.prefix_trie(branched(prefix_trie.encode_turns(read_table(spark, root, "conversations"))))
+
+
+PAGE_RULES = """SELECT * FROM VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)"""
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page allowed or blocked, by rules first and by its host's links otherwise."""
+    return link_trust.judge_pages(read_table(spark, root, "pages"), spark.sql(PAGE_RULES))
