@@ -119,6 +119,13 @@ def pool(encoded: DataFrame, matrix: DataFrame, key: str = "id", carry=("target"
     return summed.select(key, *carry, "n_used", mean.alias("features"))
 
 
+def ordered_terms(words: str) -> Column:
+    """An array column's words and all pairs of neighbours in their order, which a reversed text doesn't share."""
+    before = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(before, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, pairs)
+
+
 def token_count_model(vocabulary_tokens: list[str], input_col: str = "tokens",
                       output_col: str = "features") -> CountVectorizerModel:
     """A transformer counting vocabulary tokens; index i counts the token with id i + 1."""

@@ -19,15 +19,17 @@ from labelforge.operators.evaluation import log_loss
 
 
 def fit_logistic(train: DataFrame, features: str = "features", target: str = "target", max_iter: int = 100,
-                 reg: float = 0.01, elastic_net: float = 0.0, standardization: bool = False):
+                 reg: float = 0.01, elastic_net: float = 0.0, standardization: bool = False,
+                 weight: str | None = None):
     """Logistic regression minimising cross-entropy plus a small L2 penalty.
 
     For sparse counts leave ``standardization`` off: scaling rare tokens up lets them carry large
     weights for a small penalty, which overfits the upsampled positives. Dense features (pooled
-    vectors) fit better standardised.
+    vectors) fit better standardised. ``weight`` names a column that says how often each row counts.
     """
     lr = LogisticRegression(featuresCol=features, labelCol="_label", maxIter=max_iter, regParam=reg,
                             elasticNetParam=elastic_net, standardization=standardization, family="binomial")
+    lr = lr.setWeightCol(weight) if weight else lr
     return lr.fit(train.withColumn("_label", F.col(target).cast("double")))
 
 

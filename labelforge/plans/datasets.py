@@ -98,11 +98,15 @@ def negative_candidates(premoderation: DataFrame, answers: DataFrame, ratings: D
             .agg(F.max("approved").alias("approved"), F.max("answered").alias("answered")))
 
 
+def may_be_negative(cutoff: datetime = settings.RECENT_CUTOFF):
+    """Condition on a question row joined to its candidate flags: approved, or answered and recent."""
+    return (F.coalesce(F.col("approved"), F.lit(False))
+            | (F.coalesce(F.col("answered"), F.lit(False)) & (F.col("created_at") >= F.lit(cutoff))))
+
+
 def is_negative(cutoff: datetime = settings.RECENT_CUTOFF):
     """Condition on a question row joined to its candidate flags: live, and approved or answered and recent."""
-    return (F.col("is_deleted") == 0) & (
-        F.coalesce(F.col("approved"), F.lit(False))
-        | (F.coalesce(F.col("answered"), F.lit(False)) & (F.col("created_at") >= F.lit(cutoff))))
+    return (F.col("is_deleted") == 0) & may_be_negative(cutoff)
 
 
 def negative_dataset(questions: DataFrame, premoderation: DataFrame, answers: DataFrame, ratings: DataFrame,
@@ -148,6 +152,28 @@ def training_table(questions: DataFrame, reasons: DataFrame, premoderation: Data
     )
 
 
+def labelled_questions(questions: DataFrame, reasons: DataFrame, premoderation: DataFrame, answers: DataFrame,
+                       ratings: DataFrame, question_tags: DataFrame, tags: DataFrame,
+                       cutoff: datetime = settings.RECENT_CUTOFF, status: str = settings.APPROVED_STATUS,
+                       minimum: float = settings.MIN_RATING, stop_ids=settings.STOP_TAG_IDS) -> DataFrame:
+    """One (id, question_text, labels) row per question that any dataset holds.
+
+    ``labels`` lists the question's deletion reasons as labels, each once and sorted, or only the legit label for a
+    negative without reasons.
+    """
+    named = reasons.where(F.col("reason").isNotNull()).groupBy("question_id").agg(
+        F.sort_array(F.collect_set(label(F.col("reason")))).alias("labels"))
+    candidates = negative_candidates(premoderation, answers, ratings, question_tags, tags, status, minimum, stop_ids)
+    flags = named.join(candidates, "question_id", "full_outer").withColumnRenamed("question_id", "id")
+    rows = (questions.select("id", "title", "body", "created_at", "is_deleted")
+            .join(flags, "id")
+            .where(F.col("labels").isNotNull() | is_negative(cutoff))
+            .dropDuplicates(["id"]))
+    return rows.select(
+        "id", F.concat(clean_text("title"), F.lit(" "), clean_text("body")).alias("question_text"),
+        F.coalesce("labels", F.array(label(settings.NEGATIVE_LABEL))).alias("labels"))
+
+
 def label_conflicts(questions: DataFrame, reasons: DataFrame, premoderation: DataFrame, answers: DataFrame,
                     ratings: DataFrame, question_tags: DataFrame, tags: DataFrame,
                     reason: str = settings.CONTACT_REQUEST, cutoff: datetime = settings.RECENT_CUTOFF,

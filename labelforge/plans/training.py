@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,16 +50,22 @@ def prepare(spark: SparkSession, examples: DataFrame, seed: int = settings.SEED,
 
 
 def featurize(df: DataFrame, encoding: EncodingSettings, vocabulary: DataFrame, matrix: DataFrame | None = None,
-              vocabulary_tokens: list[str] | None = None, carry=("target",)) -> DataFrame:
+              vocabulary_tokens: list[str] | None = None, carry=("target",), backwards: bool = False) -> DataFrame:
     """Rows (id, carried columns, features) for the encoding's feature kind.
 
     Counts are made within each row, without a shuffle. Word vectors are regrouped by id, which
-    must then be unique.
+    must then be unique. ``backwards`` reads sequences of ordered pairs from their end.
     """
     carry = [c for c in carry if c in df.columns]
     toks = vocabulary_tokens or fe.ordered_tokens(vocabulary)
     if encoding.features == "pooled_vectors":
         return pooled(df, encoding, vocabulary, matrix, toks, carry)
+    if encoding.features == "ordered_pairs":
+        words = fe.known_tokens("question_text", toks, encoding.maxlen, encoding.truncating, encoding.missing_text)
+        sequences = df.select("id", *carry, (F.reverse(words) if backwards else words).alias("_words"))
+        terms = sequences.select("id", *carry, fe.ordered_terms("_words").alias("_terms"))
+        return HashingTF(numFeatures=settings.PAIR_BUCKETS, inputCol="_terms", outputCol="features").transform(
+            terms).drop("_terms")
     if encoding.features == "token_counts":
         counted = tokens("question_text", encoding.missing_text)
     elif encoding.features in ("id_counts", "id_counts_and_vectors"):
@@ -134,9 +140,9 @@ def train(spark: SparkSession, examples: DataFrame, encoding: EncodingSettings,
     return TrainingResult(scores, Bundle(model, splits.vocabulary, encoding, matrix), rounds, splits)
 
 
-def score_with_bundle(bundle: Bundle, texts: DataFrame, keep=("target",)) -> DataFrame:
+def score_with_bundle(bundle: Bundle, texts: DataFrame, keep=("target",), backwards: bool = False) -> DataFrame:
     """Scores (id, kept columns, score) of ``texts`` (id, question_text) with a bundle."""
-    rows = featurize(texts, bundle.settings, bundle.vocabulary, bundle.matrix, carry=keep)
+    rows = featurize(texts, bundle.settings, bundle.vocabulary, bundle.matrix, carry=keep, backwards=backwards)
     return mdl.score(bundle.model, rows, keep=("id", *[k for k in keep if k in rows.columns]))
 
 

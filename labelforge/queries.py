@@ -8,17 +8,24 @@ it in DuckDB and compare.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge import settings
 from labelforge.functions.text import clean_text, word_count as word_count_expr
+from labelforge.operators import bootstrap as boot
+from labelforge.operators import calibration as cal
 from labelforge.operators import catalog as cat
-from labelforge.operators import changes, counts, profile, quality
+from labelforge.operators import changes, counts, drift, profile, quality
 from labelforge.operators import selection as sel
 from labelforge.operators import features as fe
 from labelforge.operators import sampling as smp
+from labelforge.plans import cross_validation as cv
 from labelforge.plans import datasets as ds
+from labelforge.plans import labels as lb
+from labelforge.plans import release as rel
 from labelforge.plans import training as tr
 from labelforge.session import materialize, work_dir
 from labelforge.sources import ledger as lg
@@ -28,6 +35,7 @@ from labelforge.sources import warehouse as wh
 from labelforge.sources.bundle import VECTOR_FEATURES, EncodingSettings, load_bundle, save_bundle
 from labelforge.streaming import jobs as st
 from labelforge.streaming import sources as stream_source
+from labelforge.streaming import withdrawals as wd
 
 # --------------------------------------------------------------------------------------------
 # SQL building blocks (DuckDB dialect)
@@ -255,6 +263,13 @@ POSITIVE_STREAM_EXPORT_SQL = POSITIVE_DATASET_SQL
 
 ANSWERED_NEGATIVES_STREAM_SQL = ANSWERED_NEGATIVES_SQL
 
+# Questions with the state that the newest of their logged changes left them in.
+CURRENT_QUESTIONS_SQL = """(SELECT q.id, q.title, q.body, q.created_at,
+  CASE WHEN c.question_id IS NULL THEN q.is_deleted ELSE c.is_deleted END AS is_deleted
+  FROM questions q LEFT JOIN (SELECT question_id, is_deleted FROM question_changes
+    QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY change_id DESC) = 1) c ON c.question_id = q.id)"""
+NEGATIVES_WITH_WITHDRAWALS_SQL = NEGATIVE_DATASET_SQL.replace("questions q", f"{CURRENT_QUESTIONS_SQL} q")
+
 
 REASON_SPELLINGS_SQL = """
 SELECT normalized, reason AS spelling, rows, questions, CAST(spellings AS INTEGER) AS spellings FROM (
@@ -516,6 +531,24 @@ def train_nonlinear_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _train(spark, root, "id_counts_and_vectors", "mlp").scores
 
 
+def train_sequence_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A classifier over each sequence's words and ordered word pairs; the test split is also scored backwards."""
+    result = _train(spark, root, "ordered_pairs", "logistic")
+    backwards = tr.score_with_bundle(result.bundle, result.splits.test, keep=(), backwards=True)
+    return result.scores.join(backwards.withColumnRenamed("score", "score_reversed"), "id").select(
+        "id", "target", "score", "score_reversed")
+
+
+def train_reason_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """One classifier over all deletion reasons and legit questions; a score per test question and label."""
+    return lb.train_label_classifier(ds.labelled_questions(*_training_inputs(spark, root)))
+
+
+def cross_validated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all training examples, each by a classifier that never saw it, and the thresholds they support."""
+    return cv.cross_validate(spark, training_rows(spark, root), work_dir(spark, "cross-validation"))
+
+
 def early_stopping_fit(spark: SparkSession, root: str) -> DataFrame:
     rounds = _train(spark, root, "token_counts", "logistic").rounds
     return spark.createDataFrame([(r.round, r.val_loss, r.kept) for r in rounds],
@@ -616,6 +649,16 @@ def answered_negatives_stream(spark: SparkSession, root: str) -> DataFrame:
     return st.read_dataset(spark, f"{folder}/out")
 
 
+def negatives_with_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    """The negative dataset after all logged deletions and restorations."""
+    folder = work_dir(spark, "withdrawals")
+    questions, _, *others = _training_inputs(spark, root)
+    query = wd.negatives_stream(stream_source.read_table_stream(spark, root, "question_changes"), questions, *others,
+                                f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return wd.read_negatives(spark, f"{folder}/out").select(*ds.DATASET_COLUMNS)
+
+
 def score_stream(spark: SparkSession, root: str) -> DataFrame:
     """Trains a bundle with the training job, then scores the question stream with it."""
     folder = work_dir(spark, "score-stream")
@@ -658,6 +701,48 @@ def dataset_diff(spark: SparkSession, root: str) -> DataFrame:
     return changes.dataset_diff(wh.read_table(spark, root, "dataset_snapshots"), "1.60", "1.61")
 
 
+def _version_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each model version's finite scores, with target 1 for contact requests."""
+    scores, reasons = _tables(spark, root, "model_scores", "deletion_reasons")
+    return cal.with_target(cal.finite_scores(scores), sel.ids_for_reason(reasons, settings.CONTACT_REQUEST))
+
+
+SETTLED_BEFORE = datetime(2020, 1, 1, tzinfo=timezone.utc)
+
+
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities for all model scores, learned from questions created before 2020, whose fate is settled."""
+    old = wh.read_table(spark, root, "questions").where(F.col("created_at") < F.lit(SETTLED_BEFORE)).select(
+        F.col("id").alias("question_id"), F.lit(True).alias("settled")).distinct()
+    rows = materialize(_version_scores(spark, root).join(old, "question_id", "left"), "version-scores")
+    return cal.calibrate(rows, F.col("settled").isNotNull()).select("question_id", "build_number", "score", "probability")
+
+
+def threshold_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Each model version's operating thresholds, and how far they could move by chance."""
+    rows = materialize(_version_scores(spark, root), "version-scores")
+    out = None
+    for r in rows.select("build_number").distinct().orderBy("build_number").collect():  # model versions
+        one = boot.threshold_ranges(spark, rows.where(F.col("build_number") == r["build_number"])).select(
+            F.lit(r["build_number"]).alias("build_number"), "target", "threshold", "lower", "upper")
+        out = one if out is None else out.unionByName(one)
+    return out if out is not None else spark.createDataFrame(
+        [], "build_number string, target double, threshold double, lower double, upper double")
+
+
+def dataset_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stores length summaries of all dataset versions, then compares the two newest from these alone."""
+    path = work_dir(spark, "length-summaries")
+    drift.length_summaries(wh.read_table(spark, root, "dataset_snapshots")).write.parquet(path)
+    return drift.length_drift(spark.read.parquet(path), "1.60", "1.61")
+
+
+def release_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Trains on the two newest dataset versions and releases the newer classifier if it is no worse."""
+    return rel.release_classifier(spark, wh.read_table(spark, root, "dataset_snapshots"), "1.60", "1.61",
+                                  work_dir(spark, "release"))
+
+
 # Questions, contact requests and approved live questions by UTC year of creation.
 EXAMPLES_BY_YEAR = """
 WITH once AS (SELECT id, max(created_at) AS created_at, max(is_deleted) AS is_deleted FROM questions GROUP BY id),

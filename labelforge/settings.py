@@ -39,10 +39,12 @@ PADDING = "pre"
 TRUNCATING = "post"
 MISSING_TEXT = "_na_"
 VECTOR_DIM = 300
+PAIR_BUCKETS = 2**16  # hashed features of words and ordered word pairs
 
 # Sampling and evaluation.
 SEED = 42
 TEST_FRACTION = 0.1
 VALIDATION_FRACTION = 0.1
 DECISION_THRESHOLD = 0.9
+FOLDS = 10
 PRECISION_TARGETS = (0.8, 0.85, 0.9, 0.95)

@@ -21,7 +21,8 @@ VECTOR_FEATURES = ("pooled_vectors", "id_counts_and_vectors")  # kinds that need
 
 @dataclass(frozen=True)
 class EncodingSettings:
-    features: str  # "id_counts" (counts of the encoded ids), "token_counts" or one of VECTOR_FEATURES
+    # "id_counts" (counts of the encoded ids), "token_counts", "ordered_pairs" or one of VECTOR_FEATURES
+    features: str
     model: str  # a key of MODEL_CLASSES
     maxlen: int = settings.MAXLEN
     padding: str = settings.PADDING

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["questions", "answers", "answer_ratings", "deletion_reasons", "premoderation", "tags", "question_tags",
-          "export_ledger", "word_vectors"]
+          "export_ledger", "word_vectors", "question_changes"]
 
 
 def duck(root: str):
