@@ -183,7 +183,8 @@ def near_duplicate_vectors(rows: DataFrame, limit: float = 0.9, vec_id: str = "v
                            vector: str = "embedding", recall: float = 0.98) -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``limit`` or more, and group what links join.
 
-    Returns one row per input row: ``vec_id``, ``n_links`` (vectors linked directly), ``component_id``
+    Rows that repeat an id are one vector, the smallest of theirs. All vectors must have one length. Returns one row
+    per input row: ``vec_id``, ``n_links`` (vectors linked directly), ``component_id``
     (the smallest id that links reach, its own included) and ``kept`` (true for that one row). Vectors
     that are null, zero or not finite link with nothing. Candidates come from tables of random sign
     bits, as many as find a pair just at the limit with probability ``recall``; closer pairs are found

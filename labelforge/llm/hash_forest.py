@@ -75,7 +75,8 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 20, share: float = 1.0,
     Rows are cut into blocks of about ``BLOCK`` vectors, each with a forest of its own, and every query
     searches every block. There, the trees go up until their matches add up to ``share`` times the block's
     size; one vector may match in several trees. Unrelated directions need the large default for a
-    recall of over 0.95 at any size; clustered vectors are found with far less. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    recall of over 0.95 at any size; clustered vectors are found with far less. Rows that repeat an id are one
+    vector, the smallest of theirs. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     Vectors that are null, zero or not finite take no part. All vectors must have the same length.
     """
     data, asked = usable_vectors(rows, vec_id, vector), usable_vectors(queries, vec_id, vector)

@@ -7,7 +7,7 @@ the fewest phrases per character wins.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 from labelforge.llm.tables import hand_back_memory, text_cuts
 
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]")
+CLASSES, OWN_CLASSES = 64, 48  # of characters in a language, and those that hold a single character
 BLOCK = 512  # characters parsed side by side; a phrase ends at a block's end
 
 
 class LanguageModel(NamedTuple):
-    """Languages, the character classes they share, and one table of moves per language.
+    """Languages, the class of each character by language, and one table of moves per language.
 
     ``moves[state * classes + class]`` is the next state's row, plus 1 if a new phrase begins there.
     """
 
     languages: list[str]
-    alphabet: str
+    classes: list[np.ndarray]
     moves: list[np.ndarray]
 
 
@@ -64,15 +64,29 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
-def parsing_table(text: str, alphabet: str) -> np.ndarray:
-    """The automaton of ``text`` as a table that also restarts phrases.
+def character_classes(sample: str) -> np.ndarray:
+    """The class of every character in a language: 0 for those that its sample lacks.
 
-    Class 0 stands for characters outside the alphabet. Rows have an even width, which leaves the
-    lowest bit of a row's start free to tell that a phrase ended.
+    The most frequent ones have a class of their own. Scripts with thousands of characters share the rest by number,
+    so each language has an alphabet as large as its script.
     """
-    width = (len(alphabet) + 2) // 2 * 2
-    of = {c: i + 1 for i, c in enumerate(alphabet)}
-    automaton = suffix_automaton(text)
+    frequent = sorted(Counter(sample).items(), key=lambda c: (-c[1], c[0]))
+    classes = np.zeros(0x110000, dtype=np.uint8)
+    for i, (c, _) in enumerate(frequent, 1):
+        for form in {c, c.upper()}:
+            if len(form) == 1:
+                classes[ord(form)] = i if i <= OWN_CLASSES else OWN_CLASSES + 1 + ord(c) % (CLASSES - OWN_CLASSES - 1)
+    return classes
+
+
+def parsing_table(text: str, classes: np.ndarray) -> np.ndarray:
+    """The automaton of ``text``, read as classes of characters, as a table that also restarts phrases.
+
+    Rows have an even width, which leaves the lowest bit of a row's start free to tell that a phrase ended.
+    """
+    width = CLASSES
+    of = dict(zip(map(chr, range(width)), range(width)))
+    automaton = suffix_automaton("".join(chr(classes[ord(c)]) for c in text))
     table = np.zeros((len(automaton), width), dtype=np.int32)
     for c, state in automaton[0].items():
         table[:, of[c]] = state * width
@@ -106,40 +120,27 @@ def training_sample(docs: DataFrame, doc_id: str, text: str, language: str, samp
 
 
 def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
-                  sample_docs: int = 64, sample_chars: int = 400, classes: int = 62) -> LanguageModel:
-    """Fit one automaton per value of ``language`` on a bounded sample (see ``training_sample``).
-
-    The alphabet holds the ``classes`` most frequent characters of the samples; each language counts alike.
-    """
+                  sample_docs: int = 64, sample_chars: int = 400) -> LanguageModel:
+    """Fit one automaton per value of ``language`` on a bounded sample (see ``training_sample``)."""
     samples = training_sample(docs, doc_id, text, language, sample_docs, sample_chars)
-    share: dict[str, float] = {}
-    for sample in samples.values():
-        for c in set(sample):
-            share[c] = share.get(c, 0) + sample.count(c) / len(sample)
-    alphabet = "".join(sorted(share, key=lambda c: (-share[c], c))[:classes])
-    return LanguageModel(list(samples), alphabet, [
-        parsing_table("".join(c for c in sample if c in alphabet), alphabet) for sample in samples.values()])
+    classes = list(map(character_classes, samples.values()))
+    return LanguageModel(list(samples), classes, list(map(parsing_table, samples.values(), classes)))
 
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Phrases that each text needs in each language, all blocks of all texts parsed side by side."""
-    classes = np.zeros(0x110000 if any(ord(c) > 0xFFFF for c in model.alphabet) else 0x10000, dtype=np.min_scalar_type(len(model.alphabet)))
-    for i, c in enumerate(model.alphabet):
-        for form in {c, c.upper()}:
-            if len(form) == 1:
-                classes[ord(form)] = i + 1
     blocks = [-(-len(t) // BLOCK) for t in texts]
-    codes = np.frombuffer("".join(t.ljust(n * BLOCK, "\0") for t, n in zip(texts, blocks)).encode("utf-32-le"), "<u4")
-    codes = classes[np.minimum(codes, len(classes) - 1)].reshape(-1, BLOCK)
+    codes = np.frombuffer("".join(t.ljust(n * BLOCK, "\0") for t, n in zip(texts, blocks)).encode("utf-32-le", "surrogatepass"),
+                          "<u4").reshape(-1, BLOCK)
     sizes = np.concatenate([np.append(np.full(max(n - 1, 0), BLOCK), len(t) - (n - 1) * BLOCK)[:n]
                             for t, n in zip(texts, blocks)]).astype(int) if len(codes) else np.zeros(0, int)
     order = np.argsort(-sizes, kind="stable")  # so that blocks still being read stand in front
-    columns, alive = np.ascontiguousarray(codes[order].T), np.searchsorted(-sizes[order], -np.arange(BLOCK), "left")
+    codes, alive = np.ascontiguousarray(codes[order].T), np.searchsorted(-sizes[order], -np.arange(BLOCK), "left")
     counts = np.zeros((len(texts), len(model.languages)), dtype=np.int64)
     of_text = np.repeat(np.arange(len(texts)), blocks)[order]
-    for k, moves in enumerate(model.moves):
-        state, phrases = np.zeros(len(codes), dtype=np.int32), np.zeros(len(codes), dtype=np.int32)
-        for column, n in zip(columns, alive):
+    for k, (classes, moves) in enumerate(zip(model.classes, model.moves)):
+        state, phrases = np.zeros(len(order), dtype=np.int32), np.zeros(len(order), dtype=np.int32)
+        for column, n in zip(classes[codes], alive):
             reached = moves[state[:n] + column[:n]]
             ended = reached & 1
             phrases[:n] += ended
@@ -172,7 +173,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 def predicted(texts: list[str], model: LanguageModel) -> pd.DataFrame:
     """Language, score and phrase length of each text (see ``predict_language``)."""
     found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "phrase_chars": 0.0}, index=range(len(texts)))
-    known = [i for i, t in enumerate(texts) if model.languages and _letter.search(t)]
+    known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
     if known:
         asked = [texts[i] for i in known]
         counts = np.maximum(phrase_counts(asked, model), 1)

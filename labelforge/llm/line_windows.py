@@ -13,13 +13,16 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from labelforge.llm.tables import slices, tidy
+from labelforge.operators.skew import salted_join
+from labelforge.session import materialize
 
 WINDOW = 3
+HOT_WINDOWS = 200
 # A full stop after a single letter or digit is an initial or a number; wide stops need no space after them.
 _sentence_end = re.compile(r"""[.!?…。！？](?:(?<=[。！？])(?![。！？])[”’»」』）]*\s*|(?<!\b\w\.)["'”’»)\]]*\s+)""")
 
@@ -30,34 +33,49 @@ def sentences(line: str) -> list[str]:
     return [line[a:b] for a, b in zip(ends, ends[1:]) if a < b]
 
 
+def text_tag(text: str) -> Column:
+    """30 bits of the text's hash, above 32 bits for places in it."""
+    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 34), 32)
+
+
 def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per window of three sentences: document, the first one's place in it, 128-bit hash."""
+    """One row per window of three sentences: document, the first one's place in it, 128-bit hash.
+
+    The upper half of a place tells the texts of one id apart.
+    """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
             docs, places, hashes = [], [], []
-            for doc, body in zip(rows.column("doc").to_pylist(), texts):
+            for doc, tag, body in zip(rows.column("doc").to_pylist(), rows.column("tag").to_pylist(), texts):
                 parts = [x for line in body.split("\n") for x in map(str.strip, sentences(line)) if x]
                 for i in range(len(parts) - WINDOW + 1):
                     docs.append(doc)
-                    places.append(i)
+                    places.append(tag + i)
                     hashes.append(xxhash.xxh3_128_digest("\n".join(parts[i:i + WINDOW])))
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int64()),
                                               pa.array(hashes, pa.binary())], names=["doc", "place", "window"])
 
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"),
-                                                        F.col(text).alias("text"))
-    return rows.mapInArrow(tidy(windows), "doc long, place int, window binary")
+                                                        text_tag(text).alias("tag"), F.col(text).alias("text"))
+    return rows.mapInArrow(tidy(windows), "doc long, place long, window binary")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Per document, the places (among its sentences) that later occurrences of a window cover."""
+    """Per document and text tag, the places (among its sentences) that later occurrences of a window cover.
+
+    A window with more than a share of all repeated rows is spread over several tasks.
+    """
     windows = line_windows(docs, doc_id, text)
     at = F.struct("doc", "place")
-    first = (windows.groupBy("window").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-             .where(F.col("first") < F.col("last")).select("window", "first"))
+    first = materialize(windows.groupBy("window").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("_rows")).where(
+        F.col("first") < F.col("last")).drop("last"), "repeated-windows")
+    most = (first.agg(F.sum("_rows")).first()[0] or 0) // HOT_WINDOWS + 1  # so no more than HOT_WINDOWS exceed it
     covered = F.explode(F.sequence(F.col("place"), F.col("place") + (WINDOW - 1)))
-    later = windows.join(first, "window").where(at > F.col("first")).select("doc", covered.alias("line"))
-    return later.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    met = salted_join(windows, first.drop("_rows"), ["window"], rows_per_task=most, key_counts=first.select("window", "_rows"))
+    later = met.where(at > F.col("first")).select("doc", covered.alias("line"))
+    line = F.col("line").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    return later.groupBy("doc", (F.col("line") - line).alias("tag")).agg(F.collect_set(line).alias("lines"))
 
 
 @F.pandas_udf(StringType())
@@ -91,14 +109,15 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     A line end also ends a sentence, so lines without stops count as one each. Sentences are compared
     without surrounding white space; blank lines belong to no window and stay, and a line that loses
     all its sentences goes. Texts with fewer than three sentences, null texts and rows without an id
-    stay as they are, and rows that repeat an id count as one document. Each removed sentence still
+    stay as they are. Rows that repeat an id and text count as one document; different texts of one id are
+    documents of their own. Each removed sentence still
     stands at an earlier place. Of a passage that begins or ends within a sentence, that part stays.
     A text can become empty.
     """
     found = repeated_lines(docs, doc_id, text)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                       F.col(doc_id).cast("long").alias("key"), F.col(text).alias("body"))
-    joined = rows.join(found, F.col("key") == F.col("doc"), "left")
+                       F.col(doc_id).cast("long").alias("key"), text_tag(text).alias("own"), F.col(text).alias("body"))
+    joined = rows.join(found, (F.col("key") == F.col("doc")) & (F.col("own") == F.col("tag")), "left")
     hit = F.col("lines").isNotNull()
     # only texts that change are sent to Python
     joined = joined.withColumn("changed", without_lines(F.when(hit, F.col("body")), F.col("lines")))

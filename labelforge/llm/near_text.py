@@ -110,14 +110,14 @@ def clumps(texts: DataFrame) -> DataFrame:
 
 
 def compared_blocks(texts: DataFrame, tied: DataFrame, least_percent: int) -> DataFrame:
-    """The blocks in which each tied text is compared: (text_id, block).
+    """The blocks in which each tied text is compared: (text_id, digest, blocks).
 
     A clump of up to ``BLOCK`` texts is one block. Larger ones are cut by set size, since similar sets
     are similar in size, and at random; every two parts that may hold a link make a block.
     """
     level = F.floor(F.log("n_shingles") / F.log(F.lit(100 / least_percent))).cast("int")
-    members = texts.select("text_id", "n_shingles").join(tied, F.col("text_id") == F.col("node")).select(
-        "text_id", "component", level.alias("level"))
+    members = texts.select("text_id", "digest", "n_shingles").join(tied, F.col("text_id") == F.col("node")).select(
+        "text_id", "digest", "component", level.alias("level"))
     counts = members.groupBy("component", "level").agg(F.count(F.lit(1)).alias("n"))
     parts = counts.groupBy("component").agg(  # one entry per level of size: some dozens
         F.sum("n").alias("total"),
@@ -134,7 +134,7 @@ def compared_blocks(texts: DataFrame, tied: DataFrame, least_percent: int) -> Da
         F.transform(others(1), lambda j: F.xxhash64("component", "level", "part", j, F.lit(1))),
         F.transform(others(-1), lambda j: F.xxhash64("component", F.col("level") - 1, j, "part", F.lit(1))))
     placed = spread_join(members, parts, ["component"], F.col("text_id")).withColumn("part", part)
-    return placed.select("text_id", F.when(F.col("total") <= BLOCK, F.array(F.xxhash64("component")))
+    return placed.select("text_id", "digest", F.when(F.col("total") <= BLOCK, F.array(F.xxhash64("component")))
                          .otherwise(blocks).alias("blocks"))
 
 
@@ -172,12 +172,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Overlap is the size of the intersection over that of the union. Returns one row per input row:
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach, its own included)
     and ``kept`` (true for that one document). Documents without words link with nothing and are
-    kept. Rows without an id are kept and have no component. A pair just at the limit shares a table
+    kept. Rows without an id are kept and have no component. Where an id has several texts, one takes part
+    and the others link only with texts whose shingles are the same. A pair just at the limit shares a table
     key with a probability of 0.999, closer pairs with more.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = materialize(signatures(rows, width, keys_a_side(least_percent)), "signatures")
-    texts = materialize(signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("digest").agg(
+    one_each = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min(F.struct("digest", "n_shingles", "left", "right")).alias("text")).select("doc_id", "text.*")
+    texts = materialize(one_each.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.first("n_shingles").alias("n_shingles"), F.first("left").alias("left"),
         F.first("right").alias("right")), "texts")
     blocks = compared_blocks(texts, clumps(texts), least_percent)
@@ -185,9 +188,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_hashes()
         for rows, texts in slices(batches, "text", 2_000_000):
-            sets = pa.array([s.tobytes() for s in shingle_sets(texts, width, table)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("text_id"), rows.column("blocks"), sets],
-                                             names=["text_id", "blocks", "shingles"])
+            sets = [s.tobytes() for s in shingle_sets(texts, width, table)]
+            # An id may have other texts besides the one compared.
+            right = [xxhash.xxh3_128_digest(s) == d for s, d in zip(sets, rows.column("digest").to_pylist())]
+            yield pa.RecordBatch.from_arrays([rows.column("text_id"), rows.column("blocks"), pa.array(sets, pa.binary())],
+                                             names=["text_id", "blocks", "shingles"]).filter(pa.array(right, pa.bool_()))
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "block"):
@@ -200,7 +205,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*links) if links else ([], []))],
                                              names=["a", "b"])
 
-    sets = (rows.join(blocks, F.col("doc_id") == F.col("text_id")).select("text_id", "blocks", "text")
+    # Rows loaded several times are compared once.
+    compared = rows.join(blocks, F.col("doc_id") == F.col("text_id")).groupBy("text_id", F.xxhash64("text")).agg(
+        *(F.first(c).alias(c) for c in ("digest", "blocks", "text")))
+    sets = (compared.select("text_id", "digest", "blocks", "text")
             .mapInArrow(tidy(shingled), "text_id long, blocks array<long>, shingles binary")
             .select("text_id", F.explode("blocks").alias("block"), "shingles"))
     links = sets.repartition("block").sortWithinPartitions("block").mapInArrow(tidy(confirmed), "a long, b long")

@@ -35,7 +35,7 @@ class QualityModel(NamedTuple):
 
 # By character: letter, digit or other sign, and capital.
 _kinds = np.array([[c.isupper(), c.isalpha(), c.isdigit(), not c.isalpha() and not c.isdigit()]
-                   for c in map(chr, range(0x3000))])
+                   for c in map(chr, range(0x32000))])  # no letters beyond
 
 
 def _word_values(words: list[str]) -> list[int]:

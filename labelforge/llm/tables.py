@@ -22,25 +22,35 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+ENTRY = 200  # bytes that an entry takes besides its chunk
+LONG = 64  # characters; longer chunks hardly come back
+AT_ONCE = 4096  # chunks encoded in one call, since tokenizers return large objects
+
+
 class ChunkTable:
     """Values by chunk: a fixed tier of frequent chunks and a bounded tier filled as others turn up.
 
-    ``encode`` turns a list of chunks into their values. When ``limit`` entries are reached, the
-    second tier starts anew, so memory stays bounded while every lookup is still answered.
+    ``encode`` turns a list of chunks into their values. When the second tier takes more than about ``limit``
+    bytes, it starts anew, and long chunks leave it after use, so memory stays bounded in any script while every
+    lookup is still answered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 48_000_000):
         self.encode, self.frequent, self.limit = encode, frequent or {}, limit
-        self.values = dict(self.frequent)
+        self.values, self.held, self.long = dict(self.frequent), 0, []
 
     def covering(self, texts: list[list[str]]) -> dict:
         """The table, with a value for every chunk of ``texts``."""
-        chunks = set().union(*texts)
-        new = list(chunks.difference(self.values))
-        if len(self.values) + len(new) > self.limit:
-            self.values = dict(self.frequent)
-            new = list(chunks.difference(self.values))
-        self.values.update(zip(new, self.encode(new)))
+        for chunk in self.long:
+            del self.values[chunk]
+        if self.held > self.limit:
+            self.values, self.held = dict(self.frequent), 0
+        new = list(set().union(*texts).difference(self.values))
+        for start in range(0, len(new), AT_ONCE):
+            part = new[start:start + AT_ONCE]
+            self.values.update(zip(part, self.encode(part)))
+        self.long = [chunk for chunk in new if len(chunk) > LONG]
+        self.held += sum(map(len, new)) + ENTRY * len(new)
         return self.values
 
 

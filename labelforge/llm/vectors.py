@@ -15,9 +15,9 @@ def usable(vector: str) -> Column:
 
 
 def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """(vec_id, vector as doubles) of the rows with an id and a usable vector."""
-    return rows.where(F.col(vec_id).isNotNull() & usable(vector)).select(
-        F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    """(vec_id, vector as doubles), one row per id with a usable vector; of several the smallest counts."""
+    return rows.where(F.col(vec_id).isNotNull() & usable(vector)).groupBy(F.col(vec_id).cast("long").alias("vec_id")).agg(
+        F.min(F.col(vector).cast("array<double>")).alias("vector"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -17,7 +17,8 @@ def test_phrases_are_the_longest_that_the_sample_holds(sample, text):
     while rest:
         n = max((k for k in range(1, len(rest) + 1) if rest[:k] in sample), default=1)
         want, rest = want + 1, rest[n:]
-    model = language.LanguageModel(["x"], "abc", [language.parsing_table(sample, "abc")])
+    classes = language.character_classes(sample)
+    model = language.LanguageModel(["x"], [classes], [language.parsing_table(sample, classes)])
     assert language.phrase_counts([text], model)[0, 0] == want
 
 
