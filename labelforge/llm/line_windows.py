@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from labelforge.llm.tables import slices, tidy
+from labelforge.llm.tables import slices, small_batches, tidy
 from labelforge.operators.skew import salted_join
 from labelforge.session import materialize
 
@@ -100,6 +100,7 @@ def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
                      dtype=object)
 
 
+@small_batches
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         removed: str = "removed_lines") -> DataFrame:
     """Remove every passage of three or more sentences that already stands earlier in the corpus.

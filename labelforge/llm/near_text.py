@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelforge.llm.components import connected_components, key_runs, spread_join
-from labelforge.llm.tables import ChunkTable, slices, tidy
+from labelforge.llm.tables import ChunkTable, slices, small_batches, tidy
 from labelforge.session import materialize
 
 KEY_HASHES = 3  # min-hashes in each key
@@ -165,6 +165,7 @@ def linked_within(sets: list[np.ndarray], ids: np.ndarray, least_percent: int) -
     return links
 
 
+@small_batches
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                     least_percent: int = 85) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by ``least_percent`` or more.

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelforge.llm.tables import slices, tidy, word_chunks, word_table
+from labelforge.llm.tables import slices, small_batches, tidy, word_chunks, word_table
 from labelforge.session import materialize
 
 
@@ -95,6 +95,7 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int,
         tidy(cut), "doc_id long, piece int, start long, length long, ids binary, task int, nth long")
 
 
+@small_batches
 def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 0,
                    doc_id: str = "doc_id", text: str = "text", of_ids: Column | None = None) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens, as few as found.

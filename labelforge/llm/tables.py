@@ -10,11 +10,13 @@ from __future__ import annotations
 import ctypes
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # The characters that the tokenizers' patterns take as white space (Unicode's White_Space property).
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,7 +37,7 @@ class ChunkTable:
     lookup is still answered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 48_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 24_000_000):
         self.encode, self.frequent, self.limit = encode, frequent or {}, limit
         self.values, self.held, self.long = dict(self.frequent), 0, []
 
@@ -54,6 +56,28 @@ class ChunkTable:
         return self.values
 
 
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = "1000"
+
+
+def small_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator's own jobs exchange texts with Python in small batches, whose copies take little memory.
+
+    The session's batch size is put back when the operator returns.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(BATCH_SIZE)
+        conf.set(BATCH_SIZE, TEXTS_AT_ONCE)
+        try:
+            return operator(docs, *args, **kwargs)
+        finally:
+            conf.set(BATCH_SIZE, before)
+
+    return run
+
+
 def hand_back_memory() -> None:
     """Return freed memory to the system, which allocators otherwise keep for the process."""
     pa.default_memory_pool().release_unused()
