@@ -6,11 +6,15 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelforge.llm import language, line_windows, near_text, quality, slack_packing
 from labelforge.llm.queries import QUALITY_LIMIT, SEQUENCE, WORD_TOKENIZER, tokenizer
+from labelforge.llm.tables import BATCH_SIZE, TEXTS_AT_ONCE
 from labelforge.session import materialize
 from labelforge.sources.warehouse import read_table
 
@@ -23,6 +27,17 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+def with_small_batches(stage: Callable) -> Callable:
+    """Texts can be long, so this application's session hands Python few at once. The setting stays for its later jobs."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SIZE, TEXTS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@with_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters. A text in a language that no label teaches counts as the nearest one and stays."""
     into = unused(docs, "language")
@@ -30,6 +45,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(F.col(f"{into}.lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
+@with_small_batches
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality labels' model doesn't score as bad."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -37,6 +53,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score_quality(docs, model, into=into).where(F.col(into) >= QUALITY_LIMIT).select(*docs.columns)
 
 
+@with_small_batches
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that stand earlier in the corpus, and documents of which nothing is left."""
     removed = unused(docs, "removed")
