@@ -107,15 +107,14 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_
     all ids gives an expression over ``ids`` as ``of_ids``, whose value then stands in their place.
     """
     spark = docs.sparkSession
-    pieces = materialize(cut_documents(docs, tokenizer, capacity, end_id, doc_id, text), "pieces")
+    cut = cut_documents(docs, tokenizer, capacity, end_id, doc_id, text)
+    pieces = materialize(cut if of_ids is None else cut.withColumn("ids", of_ids), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = spark.createDataFrame(slack_plan(counts, capacity) or [(0, 0, -1, 0, 0)],
                                  "length long, first long, last long, sequence long, offset long")
-    if of_ids is not None:
-        pieces = pieces.withColumn("ids", of_ids)
     numbered = pieces.join(bases, ["length", "task"]).withColumn("number", F.col("base") + F.col("nth"))
     places = F.broadcast(plan.withColumnRenamed("length", "planned"))  # a few rows per possible length
     here = (F.col("length") == F.col("planned")) & F.col("number").between(F.col("first"), F.col("last"))
