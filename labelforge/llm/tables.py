@@ -37,7 +37,7 @@ class ChunkTable:
     lookup is still answered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 24_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 64_000_000):
         self.encode, self.frequent, self.limit = encode, frequent or {}, limit
         self.values, self.held, self.long = dict(self.frequent), 0, []
 
