@@ -17,12 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from labelforge.llm.tables import slices, small_batches, tidy
-from labelforge.operators.skew import salted_join
-from labelforge.session import materialize
+from labelforge.llm.tables import slices, tidy
 
 WINDOW = 3
-HOT_WINDOWS = 200
 # A full stop after a single letter or digit is an initial or a number; wide stops need no space after them.
 _sentence_end = re.compile(r"""[.!?…。！？](?:(?<=[。！？])(?![。！？])[”’»」』）]*\s*|(?<!\b\w\.)["'”’»)\]]*\s+)""")
 
@@ -61,19 +58,13 @@ def line_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Per document and text tag, the places (among its sentences) that later occurrences of a window cover.
-
-    A window with more than a share of all repeated rows is spread over several tasks.
-    """
+    """Per document and text tag, the places (among its sentences) that later occurrences of a window cover."""
     windows = line_windows(docs, doc_id, text)
     at = F.struct("doc", "place")
-    first = materialize(windows.groupBy("window").agg(
-        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("_rows")).where(
-        F.col("first") < F.col("last")).drop("last"), "repeated-windows")
-    most = (first.agg(F.sum("_rows")).first()[0] or 0) // HOT_WINDOWS + 1  # so no more than HOT_WINDOWS exceed it
+    first = (windows.groupBy("window").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+             .where(F.col("first") < F.col("last")).select("window", "first"))
     covered = F.explode(F.sequence(F.col("place"), F.col("place") + (WINDOW - 1)))
-    met = salted_join(windows, first.drop("_rows"), ["window"], rows_per_task=most, key_counts=first.select("window", "_rows"))
-    later = met.where(at > F.col("first")).select("doc", covered.alias("line"))
+    later = windows.join(first, "window").where(at > F.col("first")).select("doc", covered.alias("line"))
     line = F.col("line").bitwiseAND(F.lit(2**32 - 1)).cast("int")
     return later.groupBy("doc", (F.col("line") - line).alias("tag")).agg(F.collect_set(line).alias("lines"))
 
@@ -100,7 +91,6 @@ def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
                      dtype=object)
 
 
-@small_batches
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         removed: str = "removed_lines") -> DataFrame:
     """Remove every passage of three or more sentences that already stands earlier in the corpus.
