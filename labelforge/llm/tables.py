@@ -8,6 +8,7 @@ lookups. The table goes when the task ends, which leaves its memory to the next.
 from __future__ import annotations
 
 import ctypes
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
@@ -169,6 +170,7 @@ def word_table(model: bytes, dtype: str = "<u4") -> ChunkTable:
     """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only wait for work
     tokenizer = Tokenizer.from_str(model.decode())
     bpe = tokenizer.model
     parts = ChunkTable(lambda new: [np.array([t.id for t in bpe.tokenize(p)], dtype=dtype).tobytes() for p in new])
