@@ -100,21 +100,28 @@ def parsing_table(text: str, classes: np.ndarray) -> np.ndarray:
 
 def training_sample(docs: DataFrame, doc_id: str, text: str, language: str, sample_docs: int,
                     sample_chars: int) -> dict[str, str]:
-    """Excerpts of labelled text by language, from at most ``sample_docs`` documents each.
+    """Passages of labelled text by language, at most ``sample_docs`` of ``sample_chars`` characters each.
 
-    Documents are drawn by a hash of their id from all labelled rows; each gives ``sample_chars``
-    characters from its middle. Ids and texts are read in two passes, so only chosen texts are moved.
+    Every passage of every labelled text is equally likely to be drawn, at most one per document. A text of n passages
+    draws as the earliest of n random waiting times would, so no text has to be cut up for this. Rows that repeat
+    an id give one passage.
     """
     labelled = docs.where(F.col(language).isNotNull() & F.col(doc_id).isNotNull() & F.col(text).isNotNull())
-    drawn = F.xxhash64(F.col(doc_id).cast("long"))
-    chosen = (labelled.groupBy(F.col(language).alias("language"), F.pmod(drawn, F.lit(sample_docs)).alias("place"))
-              .agg(F.min(drawn).alias("drawn")).select("language", "drawn"))
-    middle = F.greatest(F.lit(1), (F.length(text) - sample_chars) / 2).cast("int")
-    rows = (labelled.select(F.col(language).alias("language"), drawn.alias("drawn"),
-                            F.substring(F.col(text), middle, F.lit(sample_chars)).alias("text"))
-            .join(F.broadcast(chosen), ["language", "drawn"]))  # at most sample_docs rows per language
+    key = F.col(doc_id).cast("long")
+
+    def random(purpose: str, parts: int | Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(purpose)), F.lit(parts) if isinstance(parts, int) else parts)
+
+    passages = F.greatest(F.lit(1), F.ceil(F.length(text) / sample_chars)).cast("long")
+    wait = -F.log((random("wait", 2**52) + 1) / 2.0**52) / passages
+    start = (random("passage", passages) * sample_chars + 1).cast("int")
+    of = [F.col(language).alias("language"), random("place", sample_docs).alias("place"), wait.alias("wait")]
+    chosen = labelled.select(*of).groupBy("language", "place").agg(F.min("wait").alias("wait"))
+    rows = (labelled.select(*of, F.substring(F.col(text), start, F.lit(sample_chars)).alias("text"))
+            .join(F.broadcast(chosen), ["language", "place", "wait"])  # at most sample_docs rows per language
+            .groupBy("language", "place").agg(F.min("text").alias("text")))
     found: dict[str, list[str]] = {}
-    for r in sorted(rows.collect(), key=lambda r: (r["language"], r["drawn"], r["text"])):
+    for r in sorted(rows.collect(), key=lambda r: (r["language"], r["place"])):
         found.setdefault(r["language"], []).append(r["text"].lower())
     return {name: "\n".join(texts) for name, texts in found.items()}
 
