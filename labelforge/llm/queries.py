@@ -15,6 +15,7 @@ from labelforge.llm import binary_codes, bisectors, hash_forest, language, line_
 from labelforge.llm import pieces, prefix_trie, quality, sequence_files, slack_packing
 from labelforge.llm import token_counts as counts
 from labelforge.llm.tables import read_model
+from labelforge.session import work_dir
 from labelforge.sources.warehouse import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,8 +58,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_id_matrices(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as packed rows of 2048 piece ids."""
-    return sequence_files.packed_sequences(read_table(spark, root, "documents"), tokenizer(PIECE_MODEL), SEQUENCE)
+    """All documents as files of packed rows of 2048 piece ids, in a new folder of the shared work directory."""
+    return sequence_files.write_sequences(read_table(spark, root, "documents"), work_dir(spark, "id-matrices"),
+                                          tokenizer(PIECE_MODEL), SEQUENCE)
 
 
 def fullest_sequences(spark: SparkSession, root: str) -> DataFrame:

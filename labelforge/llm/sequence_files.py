@@ -124,3 +124,13 @@ def packed_sequences(docs: DataFrame, model: bytes, length: int = 2048, doc_id:
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         tidy(pack), SEQUENCES)
+
+
+def write_sequences(docs: DataFrame, path: str, model: bytes, length: int = 2048, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """Write the packed sequences of ``docs`` as Parquet files into the new folder ``path``, and return them as read back.
+
+    Every task writes its own files. A folder that exists is left alone and raises an error.
+    """
+    packed_sequences(docs, model, length, doc_id, text).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)

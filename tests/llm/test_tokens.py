@@ -72,6 +72,17 @@ def test_packed_rows_hold_every_document_without_loss(odd_docs, odd_texts, model
         assert sum((p for _, p in sorted(pieces_of[i].items())), []) == sentencepiece_model.encode(t or "") + [2]
 
 
+def test_written_sequences_are_those_packed(odd_docs, no_docs, model, tmp_path):
+    given_model = model(queries.PIECE_MODEL)
+    written = sequence_files.write_sequences(odd_docs, str(tmp_path / "ids"), given_model, 512)
+    packed = sequence_files.packed_sequences(odd_docs, given_model, 512)
+    assert written.schema == packed.schema
+    assert sorted(written.collect()) == sorted(packed.collect())
+    assert sequence_files.write_sequences(no_docs, str(tmp_path / "none"), given_model).count() == 0
+    with pytest.raises(Exception, match="(?i)exists"):
+        sequence_files.write_sequences(odd_docs, str(tmp_path / "ids"), given_model)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_best_fit_takes_the_fullest_sequence_with_room(lengths):
