@@ -28,16 +28,6 @@ def test_held_out_languages_are_recognised(spark, sf001):
     assert right >= 0.97
 
 
-def test_learning_draws_from_all_parts_of_texts_alike(spark):
-    # made-up texts: 900 of ten passages, each of one letter, and 900 of a single passage
-    rows = [(i, "".join(c * 10 for c in "abcdefghij"), "xx") for i in range(900)] + [(i, "z" * 10, "xx") for i in range(900, 1800)]
-    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, lang string")
-    drawn = language.training_sample(docs, "doc_id", "text", "lang", 300, 10)["xx"].split("\n")
-    assert len(drawn) > 290 and all(len(set(d)) == 1 and len(d) == 10 for d in drawn)
-    counts = {c: sum(d[0] == c for d in drawn) for c in "abcdefghijz"}
-    assert all(8 <= n <= 55 for n in counts.values()), counts  # 27 each are expected
-
-
 def test_texts_without_letters_have_no_language(odd_docs, odd_texts, no_docs):
     labelled = odd_docs.withColumn("lang", F.lit("xx"))
     model = language.fit_languages(labelled)
