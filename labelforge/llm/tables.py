@@ -8,9 +8,11 @@ lookups. The table goes when the task ends, which leaves its memory to the next.
 from __future__ import annotations
 
 import ctypes
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from pathlib import Path
 
@@ -30,6 +32,18 @@ LONG = 64  # characters; longer chunks hardly come back
 AT_ONCE = 4096  # chunks encoded in one call, since tokenizers return large objects
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Stop Python's search for reference cycles, which walks all lists again and again while many are made."""
+    before = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if before:
+            gc.enable()
+
+
 class ChunkTable:
     """Values by chunk: a fixed tier of frequent chunks and a bounded tier filled as others turn up.
 
@@ -49,9 +63,10 @@ class ChunkTable:
         if self.held > self.limit:
             self.values, self.held = dict(self.frequent), 0
         new = list(set().union(*texts).difference(self.values))
-        for start in range(0, len(new), AT_ONCE):
-            part = new[start:start + AT_ONCE]
-            self.values.update(zip(part, self.encode(part)))
+        with no_cycle_search():
+            for start in range(0, len(new), AT_ONCE):
+                part = new[start:start + AT_ONCE]
+                self.values.update(zip(part, self.encode(part)))
         self.long = [chunk for chunk in new if len(chunk) > LONG]
         self.held += sum(map(len, new)) + ENTRY * len(new)
         return self.values
@@ -153,7 +168,13 @@ def piece_table(model: bytes, dtype: str) -> ChunkTable:
 
 # ---- lower-cased words (BPE with word ends) ------------------------------------------------------
 
-_plain_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_plain = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_plain_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+# Byte-level tokenizers write each UTF-8 byte as a character: itself where it prints, else the next one from U+0100 on.
+_printing = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_byte_signs = dict(zip(_printing, map(chr, _printing))) | {
+    b: chr(0x100 + i) for i, b in enumerate(sorted(set(range(0x100)).difference(_printing)))}
+_letter_signs = {c: "".join(map(_byte_signs.get, chr(c).encode())) for c in range(0xC0, 0x100)}
 _between_white = re.compile(f"[^{WHITE}]+")
 
 
@@ -165,22 +186,24 @@ def word_chunks(text: str) -> list[str]:
 def word_table(model: bytes, dtype: str = "<u4") -> ChunkTable:
     """Packed token ids of each word under a tokenizer that drops white space and ends words with a mark.
 
-    Plain ASCII words are cut as the tokenizer cuts them and their parts looked up in turn; all
-    others, and those that could hold a special token's string, take the tokenizer's full path.
+    Words of ASCII signs and western European letters are cut as the tokenizer cuts them and their parts looked up
+    in turn; all others, and those that could hold a special token's string, take the tokenizer's full path.
     """
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only wait for work
     tokenizer = Tokenizer.from_str(model.decode())
     bpe = tokenizer.model
-    parts = ChunkTable(lambda new: [np.array([t.id for t in bpe.tokenize(p)], dtype=dtype).tobytes() for p in new])
+    parts = ChunkTable(lambda new: [packed([t.id for t in bpe.tokenize(p.translate(_letter_signs))]) for p in new])
+
+    def packed(ids: list[int]) -> bytes:
+        return np.array(ids, dtype=dtype).tobytes()
 
     def encode(new: list[str]) -> list[bytes]:
-        plain = [w.isascii() and w.isprintable() and "<|" not in w for w in new]
+        plain = [_plain.fullmatch(w) is not None and "<|" not in w for w in new]
         cut = [_plain_parts.findall(w.lower()) if p else [] for w, p in zip(new, plain)]
         rest = iter(tokenizer.encode_batch_fast([w for w, p in zip(new, plain) if not p], add_special_tokens=False))
         known = parts.covering(cut)
-        return [b"".join([known[x] for x in c]) if p else np.array(next(rest).ids, dtype=dtype).tobytes()
-                for c, p in zip(cut, plain)]
+        return [b"".join([known[x] for x in c]) if p else packed(next(rest).ids) for c, p in zip(cut, plain)]
 
     return ChunkTable(encode)

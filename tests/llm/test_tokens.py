@@ -17,6 +17,18 @@ def sentencepiece_model(model):
     return sentencepiece.SentencePieceProcessor(model_proto=model(queries.PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(model):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(model(queries.WORD_TOKENIZER).decode())
+
+
+@pytest.fixture(scope="module")
+def words_known(model):
+    return tables.word_table(model(queries.WORD_TOKENIZER))
+
+
 def ids_of(model, name, text):
     from tokenizers import Tokenizer
 
@@ -51,6 +63,18 @@ def test_chunks_encode_as_whole_texts_do(model, sentencepiece_model, text):
     assert np.frombuffer(b"".join(known[c] for c in chunks), "<i4").tolist() == sentencepiece_model.encode(text)
 
 
+western = st.text(st.sampled_from("aZ'sTé ÉßÄöÿÞ×÷µ<|>9½e\u0301–ŒİΣ"), max_size=20)
+
+
+@settings(max_examples=500, deadline=None)
+@given(western)
+def test_words_encode_as_whole_texts_do(word_tokenizer, words_known, text):
+    chunks = tables.word_chunks(text)
+    known = words_known.covering([chunks])
+    found = np.frombuffer(b"".join(known[c] for c in chunks), "<u4").tolist()
+    assert found == word_tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_full_table_starts_anew_and_still_answers():
     table = tables.ChunkTable(lambda new: map(len, new), {"frequent": 8}, limit=3)
     for chunks in (["a", "bb"], ["ccc", "dddd"], ["a", "frequent"]):
