@@ -21,6 +21,7 @@ from labelforge.operators import catalog as cat
 from labelforge.operators import changes, counts, drift, profile, quality
 from labelforge.operators import selection as sel
 from labelforge.operators import features as fe
+from labelforge.operators import word_vectors as wv
 from labelforge.operators import sampling as smp
 from labelforge.plans import cross_validation as cv
 from labelforge.plans import datasets as ds
@@ -730,6 +731,12 @@ def threshold_ranges(spark: SparkSession, root: str) -> DataFrame:
         [], "build_number string, target double, threshold double, lower double, upper double")
 
 
+def train_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of the site's own words, written as a table that can stand in for the pretrained ``word_vectors``."""
+    texts = wv.question_and_answer_texts(*_tables(spark, root, "questions", "answers"))
+    return materialize(wv.learn_vectors(texts), "word-vectors")
+
+
 def dataset_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stores length summaries of all dataset versions, then compares the two newest from these alone."""
     path = work_dir(spark, "length-summaries")
