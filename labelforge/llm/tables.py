@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import wraps
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -48,8 +49,8 @@ class ChunkTable:
     """Values by chunk: a fixed tier of frequent chunks and a bounded tier filled as others turn up.
 
     ``encode`` turns a list of chunks into their values. When the second tier takes more than about ``limit``
-    bytes, it starts anew, and long chunks leave it after use, so memory stays bounded in any script while every
-    lookup is still answered.
+    bytes, only its oldest quarter stays, since frequent chunks turn up first. Long chunks leave it after use. So
+    memory stays bounded in any script while every lookup is still answered.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], frequent: dict | None = None, limit: int = 64_000_000):
@@ -61,7 +62,8 @@ class ChunkTable:
         for chunk in self.long:
             del self.values[chunk]
         if self.held > self.limit:
-            self.values, self.held = dict(self.frequent), 0
+            early = len(self.frequent) + (len(self.values) - len(self.frequent)) // 4
+            self.values, self.held = dict(islice(self.values.items(), early)), self.held // 4
         new = list(set().union(*texts).difference(self.values))
         with no_cycle_search():
             for start in range(0, len(new), AT_ONCE):
@@ -194,7 +196,8 @@ def word_table(model: bytes, dtype: str = "<u4") -> ChunkTable:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only wait for work
     tokenizer = Tokenizer.from_str(model.decode())
     bpe = tokenizer.model
-    parts = ChunkTable(lambda new: [packed([t.id for t in bpe.tokenize(p.translate(_letter_signs))]) for p in new])
+    parts = ChunkTable(lambda new: [packed([t.id for t in bpe.tokenize(
+        p if p.isascii() else p.translate(_letter_signs))]) for p in new])
 
     def packed(ids: list[int]) -> bytes:
         return np.array(ids, dtype=dtype).tobytes()
