@@ -171,6 +171,17 @@ def test_pool_means_usable_vectors(spark):
     assert m[0] == (False, [0.0, 0.0]) and m[3] == (False, [0.0, 0.0]) and m[1] == (True, [1.0, 2.0])
 
 
+def test_pool_keeps_sums_instead_of_vectors(spark):
+    vocab = spark.createDataFrame([("x", 1, 2)], "token string, token_id int, freq long")
+    matrix = fe.embedding_matrix(spark, vocab, spark.createDataFrame([("x", [1.0, 2.0])], "token string, vector array<float>"), dim=2)
+    enc = spark.createDataFrame([(i, 0, [0, 1]) for i in range(300)], "id long, target int, seq array<int>")
+    pooled = fe.pool(enc, matrix, dim=2)
+    assert {tuple(r["features"]) for r in pooled.collect()} == {(1.0, 2.0)} and pooled.count() == 300
+    # Object aggregates sort and spill their input, a vector for each position, once a task has many examples.
+    plan = pooled._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_salted_join_matches_plain_join(spark):
     # One hot key with most of the rows, spread over several salt buckets.
     big = spark.createDataFrame([(1 if i % 4 else i, i) for i in range(400)], "k long, v long")
