@@ -1,6 +1,6 @@
 """Probabilistic binary classifiers with MLlib, validation-loss monitoring and scoring.
 
-Fitting is distributed (MLlib aggregates gradients across executors); the driver only runs the
+Fitting is distributed (gradients or weights are aggregated across executors); the driver only runs the
 optimiser's loop and the early-stopping loop over a handful of rounds.
 """
 
@@ -9,12 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelforge import settings
+from labelforge.operators import perceptron
 from labelforge.operators.evaluation import log_loss
 
 
@@ -33,12 +36,20 @@ def fit_logistic(train: DataFrame, features: str = "features", target: str = "ta
     return lr.fit(train.withColumn("_label", F.col(target).cast("double")))
 
 
-def fit_mlp(train: DataFrame, input_dim: int, hidden=(32,), features: str = "features", target: str = "target",
-            max_iter: int = 100, seed: int = settings.SEED, step_size: float = 0.03):
-    """A multilayer perceptron with the given hidden layers and a two-way softmax output."""
-    mlp = MultilayerPerceptronClassifier(featuresCol=features, labelCol="_label", layers=[input_dim, *hidden, 2],
-                                         maxIter=max_iter, seed=seed, stepSize=step_size, solver="l-bfgs")
-    return mlp.fit(train.withColumn("_label", F.col(target).cast("double")))
+def fit_mlp(rows: DataFrame, input_dim: int, hidden=(32,), passes: int = 10, seed: int = settings.SEED,
+            step_size: float = 0.05):
+    """A multilayer perceptron with the given hidden layers and a two-way softmax output.
+
+    ``rows`` are ``perceptron.sparse_rows``. MLlib's classifier takes over the fitted weights as they are,
+    by a fit without iterations, so that the model scores, saves and loads like any other.
+    """
+    layers = [input_dim, *hidden, 2]
+    weights = perceptron.fit_weights(rows, layers, passes, seed, step_size)
+    start = Vectors.dense(np.concatenate([w.ravel() for w in weights]).astype(float))
+    blank = rows.sparkSession.createDataFrame([(Vectors.sparse(input_dim, []), 0.0)], ["features", "label"])
+    model = MultilayerPerceptronClassifier(layers=layers, maxIter=0, seed=seed, initialWeights=start).fit(blank)
+    model.clear(model.initialWeights)  # else they would be saved twice
+    return model
 
 
 def score(model, df: DataFrame, keep=("id", "target")) -> DataFrame:

@@ -25,6 +25,7 @@ from labelforge.operators import evaluation as ev
 from labelforge.operators import features as fe
 from labelforge.operators import model as mdl
 from labelforge.operators import sampling as smp
+from labelforge.operators.perceptron import sparse_rows
 from labelforge.operators.selection import live
 from labelforge.session import materialize
 from labelforge.sources.bundle import VECTOR_FEATURES, Bundle, EncodingSettings, load_bundle, save_bundle
@@ -92,22 +93,26 @@ def pooled(df: DataFrame, encoding: EncodingSettings, vocabulary: DataFrame, mat
 
 
 def effort_schedule(round_number: int, base: int = 5) -> int:
-    """Optimiser iterations of a round: doubles every round."""
+    """Optimiser iterations of a round, or its passes over the rows: doubles every round."""
     return base * 2 ** (round_number - 1)
 
 
 def fit_model(train: DataFrame, validation: DataFrame, encoding: EncodingSettings, input_dim: int,
               max_rounds: int = 20, hidden=(16,), seed: int = settings.SEED):
     """Fit in rounds of rising effort, stopping by validation loss; returns (model, rounds)."""
+    sparse = sparse_rows(train, "features", "target", seed).persist() if encoding.model == "mlp" else None
+
     def fit_round(r: int):
+        if sparse is not None:
+            return mdl.fit_mlp(sparse, input_dim, hidden, effort_schedule(r, base=1), seed)
         iters = effort_schedule(r)
-        if encoding.model == "mlp":
-            return mdl.fit_mlp(train, input_dim, hidden, max_iter=iters, seed=seed)
         if encoding.features == "pooled_vectors":
             return mdl.fit_logistic(train, max_iter=iters, reg=0.003, standardization=True)
         return mdl.fit_logistic(train, max_iter=iters, reg=0.01, standardization=False)
 
     rounds, model = mdl.early_stopping(fit_round, validation, max_rounds=max_rounds)
+    if sparse is not None:
+        sparse.unpersist()
     return model, rounds
 
 

@@ -8,9 +8,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labelforge.operators.evaluation import roc_auc
+from labelforge.operators.model import score
 from labelforge.plans import training as tr
 from labelforge.sources.bundle import EncodingSettings, load_bundle
 
@@ -95,3 +98,20 @@ def test_batch_score_moves_scores_instead_of_texts(spark, examples, tmp_path):
     assert scored.count() == 2 and scores.keys() == {1, 2} and scores[1] > scores[2]
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "question_text" not in plan.split("Exchange")[0]
+
+
+def test_perceptron_learns_from_wide_sparse_rows(spark):
+    """As dense vectors, these made-up rows would take 4.8 GB; equal rows stored otherwise give equal scores."""
+    width = 200_000
+    rng = random.Random(5)
+    rows = [(i, i % 2, Vectors.sparse(width, {i % 2: 1.0, rng.randrange(2, width): 1.0})) for i in range(3000)]
+    schema = StructType().add("id", "long").add("target", "integer").add("features", VectorUDT())
+    train = spark.createDataFrame(rows, schema)
+    encoding = EncodingSettings(features="id_counts", model="mlp")
+    few = train.where("id < 20")
+    found = []
+    for stored in (train, train.orderBy(F.desc("id")).repartition(3)):
+        model, _ = tr.fit_model(stored, few, encoding, width, max_rounds=2, hidden=(2,))
+        found.append({r["id"]: r["score"] for r in score(model, few, keep=("id",)).collect()})
+    assert found[0] == found[1]
+    assert min(v for k, v in found[0].items() if k % 2) > max(v for k, v in found[0].items() if not k % 2)
