@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelforge.operators import features as fe
 from labelforge.operators.evaluation import roc_auc
 from labelforge.operators.model import score
 from labelforge.plans import training as tr
@@ -115,3 +116,13 @@ def test_perceptron_learns_from_wide_sparse_rows(spark):
         found.append({r["id"]: r["score"] for r in score(model, few, keep=("id",)).collect()})
     assert found[0] == found[1]
     assert min(v for k, v in found[0].items() if k % 2) > max(v for k, v in found[0].items() if not k % 2)
+
+
+def test_pooled_features_sort_no_vectors(spark, examples, vectors):
+    encoding = EncodingSettings(features="pooled_vectors", model="logistic", vector_dim=8)
+    vocabulary = fe.fit_vocabulary(examples)
+    rows = tr.featurize(examples, encoding, vocabulary, fe.embedding_matrix(spark, vocabulary, vectors, 8))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Object aggregates may sort and spill what they read: token ids are small, a vector for each position is not.
+    objects = [line for line in plan.splitlines() if "ObjectHashAggregate" in line]
+    assert objects and all("collect_list" in line for line in objects)
